@@ -210,7 +210,7 @@ def keep_points_in_area(
     """
     pts = df.select("lon", "lat").where(F.col("lon").isNotNull() & F.col("lat").isNotNull()).distinct()
     hits = points_in_or_near_polygons(pts, vertices, buffer_m, radius_earth).select("lon", "lat").distinct()
-    return df.join(hits, ["lon", "lat"], "left_semi")
+    return df.join(hits, ["lon", "lat"], "left_semi").select(*[F.col(f"`{c}`") for c in df.columns])
 
 
 # --------------------------------------------------------------------------- grid
