@@ -281,3 +281,261 @@ SITES_IN_AREA_SQL = f"""WITH ad AS ({ATTACH_DATUM_SQL}), {_harmonized('ad')},
 pts AS (SELECT DISTINCT lon, lat FROM hd WHERE lon IS NOT NULL AND lat IS NOT NULL),
 hit AS (SELECT DISTINCT lon, lat FROM {_in_or_near('pts', 'watersheds', 0.0)})
 SELECT {_INV_COLUMNS} FROM hd WHERE (lon, lat) IN (SELECT (lon, lat) FROM hit)"""
+
+_MALFORMED = r"(regexp_extract({c}, '[\pL\pM\pN_]+.*\S') <> '' AND {c} <> regexp_extract({c}, '[\pL\pM\pN_]+.*\S'))"
+
+WELL_FORMED_SITES_SQL = f"SELECT * FROM ({SITE_COUNTS_SQL}) WHERE NOT {_MALFORMED.format(c='site_id')}"
+
+
+def _capacity_bins(max_results: int = settings.MAX_RESULTS, max_sites: int = settings.MAX_SITES) -> str:
+    """Greedy bins per (cell, name) as a recursive walk down the ordered rows."""
+    split = f"b.total + o.results_count > {max_results} OR b.n + 1 > {max_sites}"
+    return f"""WITH RECURSIVE wf AS ({WELL_FORMED_SITES_SQL}),
+o AS (SELECT *, row_number() OVER (PARTITION BY grid_id, characteristic
+                                   ORDER BY results_count DESC, site_id, lon, lat, datum) AS rn FROM wf),
+b AS (SELECT grid_id, characteristic, rn, results_count AS total, 1 AS n, 1 AS bin FROM o WHERE rn = 1
+      UNION ALL
+      SELECT o.grid_id, o.characteristic, o.rn,
+             CASE WHEN {split} THEN o.results_count ELSE b.total + o.results_count END,
+             CASE WHEN {split} THEN 1 ELSE b.n + 1 END,
+             CASE WHEN {split} THEN b.bin + 1 ELSE b.bin END
+      FROM b JOIN o ON o.grid_id = b.grid_id AND o.characteristic = b.characteristic AND o.rn = b.rn + 1)
+SELECT o.site_id, o.lon, o.lat, o.datum, o.grid_id, o.characteristic, o.results_count, CAST(b.bin AS INTEGER) AS bin
+FROM o JOIN b ON o.grid_id = b.grid_id AND o.characteristic = b.characteristic AND o.rn = b.rn"""
+
+
+CAPACITY_BINS_SQL = _capacity_bins()
+
+DOWNLOAD_PLAN_SQL = f"""WITH bins AS ({CAPACITY_BINS_SQL}), sc AS ({SITE_COUNTS_SQL}),
+good AS (SELECT *, dense_rank() OVER (PARTITION BY grid_id ORDER BY characteristic, bin) AS num, true AS pull_by_id
+         FROM bins),
+mx AS (SELECT coalesce(max(num), 0) AS m FROM good),
+bad AS (SELECT sc.*, (SELECT m FROM mx) + dense_rank() OVER (ORDER BY site_id) AS num, false AS pull_by_id
+        FROM sc WHERE {_MALFORMED.format(c='site_id')}),
+allp AS (SELECT site_id, lat, lon, datum, grid_id, characteristic, results_count, num, pull_by_id FROM good
+         UNION ALL SELECT site_id, lat, lon, datum, grid_id, characteristic, results_count, num, pull_by_id FROM bad),
+w AS (SELECT length(CAST(max(num) AS VARCHAR)) AS width FROM allp)
+SELECT site_id, lat, lon, datum, grid_id, characteristic, results_count,
+       grid_id || '_' || lpad(CAST(num AS VARCHAR), CAST((SELECT width FROM w) AS INTEGER), '0') AS download_grp, pull_by_id
+FROM allp"""
+
+NUMBER_BATCHES_SQL = DOWNLOAD_PLAN_SQL
+
+SITE_BBOX_SQL = f"""SELECT download_grp, min(lon) - 0.005 AS xmin, min(lat) - 0.005 AS ymin,
+       max(lon) + 0.005 AS xmax, max(lat) + 0.005 AS ymax FROM ({DOWNLOAD_PLAN_SQL}) GROUP BY download_grp"""
+
+_REQUESTED = f"""SELECT * FROM wq_results
+WHERE media IN ({_MEDIA}) AND start_date BETWEEN '{settings.START_DATE}' AND '{settings.END_DATE}'"""
+
+_PLAN_KEYS = f"""plan AS ({DOWNLOAD_PLAN_SQL}),
+bbox AS (SELECT download_grp, min(lon) - 0.005 AS xmin, min(lat) - 0.005 AS ymin,
+                max(lon) + 0.005 AS xmax, max(lat) + 0.005 AS ymax FROM plan WHERE NOT pull_by_id GROUP BY download_grp),
+id_keys AS (SELECT DISTINCT site_id, characteristic FROM plan WHERE pull_by_id),
+box_keys AS (SELECT DISTINCT p.site_id, p.characteristic FROM plan p JOIN bbox b ON p.download_grp = b.download_grp
+             JOIN wq_sites s ON s.site_id = p.site_id
+             WHERE NOT p.pull_by_id AND s.lon BETWEEN b.xmin AND b.xmax AND s.lat BETWEEN b.ymin AND b.ymax)"""
+
+
+def _fetch(keys: str) -> str:
+    return f"""WITH {_PLAN_KEYS}
+SELECT r.* FROM ({_REQUESTED}) r
+WHERE EXISTS (SELECT 1 FROM {keys} k WHERE k.site_id = r.site_id AND k.characteristic = r.characteristic)"""
+
+
+FETCH_BY_ID_SQL = _fetch("id_keys")
+FETCH_BY_BBOX_SQL = _fetch("box_keys")
+FETCH_RESULTS_SQL = _fetch("(SELECT * FROM id_keys UNION SELECT * FROM box_keys)")
+
+DOWNLOAD_SUMMARY_SQL = f"""SELECT characteristic, count(DISTINCT site_id) AS n_sites, count(*) AS n_records
+FROM ({FETCH_RESULTS_SQL}) GROUP BY characteristic"""
+
+
+def _reconcile(full: bool) -> str:
+    join = "FULL JOIN" if full else "LEFT JOIN"
+    return f"""WITH a AS ({DOWNLOAD_SUMMARY_SQL}), e AS ({INVENTORY_SUMMARY_SQL}),
+j AS (SELECT coalesce(a.characteristic, e.characteristic) AS characteristic,
+             coalesce(a.n_sites, 0) AS n_sites, coalesce(a.n_records, 0) AS n_records,
+             e.n_sites AS expected_sites, e.n_records AS expected_records
+      FROM a {join} e ON a.characteristic = e.characteristic)
+SELECT characteristic, n_sites, n_records, expected_sites, CAST(expected_records AS BIGINT) AS expected_records,
+       expected_sites - n_sites AS diff_sites, CAST(expected_records - n_records AS BIGINT) AS diff_records,
+       CASE WHEN expected_records IS NULL THEN 'unexpected' WHEN expected_records - n_records > 0 THEN 'shortfall'
+            WHEN expected_records - n_records < 0 THEN 'surplus' ELSE 'match' END AS status
+FROM j"""
+
+
+DOWNLOAD_RECONCILIATION_SQL = _reconcile(False)
+RECONCILE_COUNTS_FULL_SQL = _reconcile(True)
+
+
+def _formatted(source: str) -> str:
+    coerce = COERCE_NUMERIC_SQL.replace("FROM wq_results", f"FROM ({source})")
+    return _blanked(coerce)
+
+
+_FETCHED_FORMATTED = _formatted(FETCH_RESULTS_SQL)
+
+_MISSING = """((value IS NULL AND limit_value IS NULL)
+  OR coalesce(contains(lower(detection_condition), 'not reported'), false)
+  OR coalesce(contains(lower(result_comment), 'analysis lost') OR contains(lower(result_comment), 'not analyzed')
+              OR contains(lower(result_comment), 'not recorded') OR contains(lower(result_comment), 'not collected')
+              OR contains(lower(result_comment), 'no measurement taken'), false))"""
+
+FLAG_MISSING_SQL = f"SELECT *, {_MISSING} AS flag_missing_result FROM ({_FETCHED_FORMATTED})"
+
+_KEY = "org_id, site_id, start_date, start_time, characteristic, fraction"
+_ORDER = """time_zone, value_original, limit_value_original, value, limit_value, unit, limit_unit, detection_condition,
+  result_comment, temperature_basis, media, result_id, activity_id, result_status, value_type, method_id, landed_at,
+  parameter, flag_missing_result"""
+
+_FLAGGED = f"""SELECT f.*, cw.parameter FROM ({_FETCHED_FORMATTED}) f
+LEFT JOIN ({CROSSWALK_SQL}) cw ON f.characteristic = cw.characteristic"""
+
+_OUT = """org_id, site_id, start_date, start_time, time_zone, characteristic, value_original, limit_value_original,
+  value, limit_value, fraction, unit, limit_unit, detection_condition, result_comment, temperature_basis, media,
+  result_id, activity_id, result_status, value_type, method_id, landed_at, parameter, flag_missing_result"""
+
+FLAG_DUPLICATES_SQL = f"""SELECT {_OUT}, count(*) OVER (PARTITION BY {_KEY}) > 1 AS flag_duplicated_row
+FROM (SELECT *, {_MISSING} AS flag_missing_result FROM ({_FLAGGED}))"""
+
+REMOVE_DUPLICATES_SQL = f"""SELECT {_OUT}, flag_duplicated_row FROM (
+  SELECT *, row_number() OVER (PARTITION BY {_KEY} ORDER BY {_ORDER}) AS _rn FROM ({FLAG_DUPLICATES_SQL}))
+WHERE _rn = 1"""
+
+CLEAN_RESULTS_SQL = REMOVE_DUPLICATES_SQL
+
+_CLEANED_COLS = _OUT.replace("value, limit_value, fraction, unit,", "{value} AS value, limit_value, fraction, {unit} AS unit,")
+
+_TEMP_HIT = "(value IS NOT NULL AND coalesce(contains(lower(unit), 'deg f'), false))"
+_TEMP_VALUE = f"CASE WHEN {_TEMP_HIT} THEN (value - 32) * 5 / 9 ELSE value END"
+_TEMP_UNIT = f"CASE WHEN {_TEMP_HIT} THEN 'deg C' ELSE unit END"
+_COND_VALUE = """CASE WHEN value IS NOT NULL AND unit IS NULL THEN NULL
+  WHEN value IS NOT NULL AND unit = 'mS/cm' THEN value * 1000 ELSE value END"""
+_COND_UNIT = """CASE WHEN value IS NOT NULL AND unit IN ('mS/cm', 'umho/cm', 'uS/cm @25C') THEN 'uS/cm' ELSE unit END"""
+_NIT_HIT = "(value IS NOT NULL AND coalesce(contains(lower(unit), 'ug/l'), false))"
+_NIT_VALUE = f"CASE WHEN {_NIT_HIT} THEN value * 0.001 ELSE value END"
+_NIT_UNIT = f"CASE WHEN {_NIT_HIT} THEN 'mg/L' ELSE unit END"
+_BORROW_UNIT = "CASE WHEN value IS NOT NULL AND unit IS NULL THEN limit_unit ELSE unit END"
+
+
+def _harmonize(source: str, rules: dict[str, tuple[str, str]], where: str = "") -> str:
+    value = "CASE " + " ".join(f"WHEN parameter = '{p}' THEN {v}" for p, (v, _) in rules.items()) + " ELSE value END"
+    unit = "CASE " + " ".join(f"WHEN parameter = '{p}' THEN {u}" for p, (_, u) in rules.items()) + " ELSE unit END"
+    cols = _CLEANED_COLS.format(value=value, unit=unit)
+    return f"SELECT {cols}, flag_duplicated_row FROM ({source}) {where}"
+
+
+_DEFAULT_RULES = {"temperature": (_TEMP_VALUE, _TEMP_UNIT), "conductivity": (_COND_VALUE, _COND_UNIT)}
+
+HARMONIZED_RESULTS_SQL = _harmonize(CLEAN_RESULTS_SQL, _DEFAULT_RULES)
+CLEAN_BY_PARAMETER_SQL = HARMONIZED_RESULTS_SQL
+CUSTOM_PARAMETER_CLEANER_SQL = _harmonize(CLEAN_RESULTS_SQL, {**_DEFAULT_RULES, "nitrate": (_NIT_VALUE, _NIT_UNIT)})
+HARMONIZE_TEMPERATURE_SQL = _harmonize(CLEAN_RESULTS_SQL, _DEFAULT_RULES, "WHERE parameter = 'temperature'")
+HARMONIZE_CONDUCTIVITY_SQL = _harmonize(CLEAN_RESULTS_SQL, _DEFAULT_RULES, "WHERE parameter = 'conductivity'")
+HARMONIZE_NITRATE_SQL = _harmonize(
+    CLEAN_RESULTS_SQL, {"nitrate": (_NIT_VALUE, _NIT_UNIT)}, "WHERE parameter = 'nitrate'"
+)
+CONDUCTIVITY_BORROW_LIMIT_UNIT_SQL = _harmonize(
+    f"SELECT * REPLACE ({_BORROW_UNIT} AS unit) FROM ({CLEAN_RESULTS_SQL})",
+    {"conductivity": ("CASE WHEN value IS NOT NULL AND unit = 'mS/cm' THEN value * 1000 ELSE value END", _COND_UNIT)},
+    "WHERE parameter = 'conductivity'",
+)
+
+DROP_MISSING_SQL = f"SELECT * FROM ({HARMONIZED_RESULTS_SQL}) WHERE NOT flag_missing_result"
+
+RECORDS_SUMMARY_SQL = f"""SELECT parameter, characteristic, unit, count(*) AS n_records FROM ({HARMONIZED_RESULTS_SQL})
+GROUP BY ALL"""
+
+ENRICHED_INVENTORY_SQL = f"""WITH a AS ({AREA_INVENTORY_SQL}), c AS ({WATERBODY_CATEGORY_SQL})
+SELECT a.*, c.stream_order_category FROM a LEFT JOIN c ON a.site_id = c.site_id"""
+
+ENRICHED_RESULTS_SQL = f"""WITH h AS ({DROP_MISSING_SQL}), c AS ({WATERBODY_CATEGORY_SQL}), d AS ({SITE_WATERSHEDS_SQL})
+SELECT h.*, c.stream_order_category, d.site_type, d.lake_w_state
+FROM h LEFT JOIN c ON h.site_id = c.site_id LEFT JOIN d ON h.site_id = d.site_id"""
+
+COVERAGE_SQL = f"""WITH e AS (SELECT site_id, characteristic, TRY_CAST(start_date AS DATE) AS d, value
+           FROM ({ENRICHED_RESULTS_SQL})),
+y AS (SELECT site_id, characteristic, string_agg(CAST(yr AS VARCHAR), ', ' ORDER BY first_d, yr) AS years_coverage
+      FROM (SELECT site_id, characteristic, year(d) AS yr, min(d) AS first_d FROM e WHERE d IS NOT NULL GROUP BY ALL)
+      GROUP BY ALL),
+m AS (SELECT site_id, characteristic, string_agg(CAST(mo AS VARCHAR), ', ' ORDER BY first_d, mo) AS months_coverage
+      FROM (SELECT site_id, characteristic, month(d) AS mo, min(d) AS first_d FROM e WHERE d IS NOT NULL GROUP BY ALL)
+      GROUP BY ALL),
+s AS (SELECT site_id, characteristic, min(d) AS min_date, max(d) AS max_date, count(*) AS nbr_observations,
+             CASE WHEN count(value) = count(*) THEN avg(value) END AS mean_value FROM e GROUP BY ALL)
+SELECT s.site_id, s.characteristic, s.min_date, s.max_date, s.nbr_observations,
+       coalesce(y.years_coverage, '') AS years_coverage, coalesce(m.months_coverage, '') AS months_coverage,
+       s.mean_value,
+       CASE WHEN s.nbr_observations <= 10 THEN '<10' WHEN s.nbr_observations <= 100 THEN '10-100'
+            WHEN s.nbr_observations <= 1000 THEN '100-1,000' ELSE '>1,000' END AS nbr_obs_classes
+FROM s LEFT JOIN y ON s.site_id = y.site_id AND s.characteristic = y.characteristic
+       LEFT JOIN m ON s.site_id = m.site_id AND s.characteristic = m.characteristic"""
+
+OBSERVATION_CLASSES_SQL = f"SELECT * FROM ({COVERAGE_SQL}) WHERE nbr_obs_classes = '>1,000'"
+
+LOCATE_COVERAGE_SQL = f"""WITH c AS ({COVERAGE_SQL}), p AS (SELECT DISTINCT site_id, lon, lat FROM ({AREA_INVENTORY_SQL}))
+SELECT c.*, p.lon, p.lat FROM c LEFT JOIN p ON c.site_id = p.site_id"""
+
+TEMPERATURE_COVERAGE_SQL = f"SELECT * FROM ({LOCATE_COVERAGE_SQL}) WHERE regexp_matches(characteristic, '[tT]emp')"
+
+DATASET_PROFILE_SQL = f"""WITH plan AS ({DOWNLOAD_PLAN_SQL})
+SELECT (SELECT count(*) FROM ({FETCH_RESULTS_SQL})) AS n_raw,
+       (SELECT count(*) FROM ({HARMONIZED_RESULTS_SQL})) AS n_harmonized,
+       (SELECT count(*) FROM ({_FLAGGED})) - (SELECT count(*) FROM ({HARMONIZED_RESULTS_SQL})) AS n_removed_duplicates,
+       (SELECT count(DISTINCT site_id) FROM plan WHERE NOT pull_by_id) AS n_malformed_sites,
+       (SELECT CAST(coalesce(sum(results_count), 0) AS BIGINT) FROM plan WHERE NOT pull_by_id) AS n_malformed_records,
+       (SELECT count(DISTINCT site_id) FROM ({AREA_INVENTORY_SQL})) AS n_area_sites,
+       (SELECT max(max_date) FROM ({COVERAGE_SQL})) AS latest_date,
+       (SELECT list_sort(list(DISTINCT stream_order_category)) FROM ({ENRICHED_RESULTS_SQL})) AS categories"""
+
+CELLS_IN_AREA_SQL = f"""WITH e AS {_edges('watersheds', ring=True)},
+g AS (SELECT CAST(i + 1 AS VARCHAR) AS grid_id, (i % 180) * 2.0 - 180 AS xmin, floor(i / 180) * 2.0 - 90 AS ymin,
+             (i % 180) * 2.0 - 178 AS xmax, floor(i / 180) * 2.0 - 88 AS ymax FROM range(16200) t(i)),
+near AS (SELECT g.* FROM g WHERE xmax >= (SELECT min(lon) FROM watersheds) AND xmin <= (SELECT max(lon) FROM watersheds)
+         AND ymax >= (SELECT min(lat) FROM watersheds) AND ymin <= (SELECT max(lat) FROM watersheds)),
+seg AS (SELECT DISTINCT g.grid_id FROM near g JOIN e ON greatest(0.0,
+          CASE WHEN e.lon2 <> e.lon1 THEN least((g.xmin - e.lon1) / (e.lon2 - e.lon1), (g.xmax - e.lon1) / (e.lon2 - e.lon1))
+               WHEN e.lon1 BETWEEN g.xmin AND g.xmax THEN 0.0 ELSE 2.0 END,
+          CASE WHEN e.lat2 <> e.lat1 THEN least((g.ymin - e.lat1) / (e.lat2 - e.lat1), (g.ymax - e.lat1) / (e.lat2 - e.lat1))
+               WHEN e.lat1 BETWEEN g.ymin AND g.ymax THEN 0.0 ELSE 2.0 END)
+        <= least(1.0,
+          CASE WHEN e.lon2 <> e.lon1 THEN greatest((g.xmin - e.lon1) / (e.lon2 - e.lon1), (g.xmax - e.lon1) / (e.lon2 - e.lon1))
+               WHEN e.lon1 BETWEEN g.xmin AND g.xmax THEN 1.0 ELSE -1.0 END,
+          CASE WHEN e.lat2 <> e.lat1 THEN greatest((g.ymin - e.lat1) / (e.lat2 - e.lat1), (g.ymax - e.lat1) / (e.lat2 - e.lat1))
+               WHEN e.lat1 BETWEEN g.ymin AND g.ymax THEN 1.0 ELSE -1.0 END)),
+centres AS (SELECT grid_id, (xmin + xmax) / 2 AS lon, (ymin + ymax) / 2 AS lat FROM near),
+inner_cells AS (SELECT c.grid_id FROM centres c WHERE (c.lon, c.lat) IN (
+  SELECT (lon, lat) FROM {_inside('centres', _edges('watersheds', ring=True))}))
+SELECT grid_id, xmin, ymin, xmax, ymax FROM g WHERE grid_id IN (SELECT grid_id FROM seg UNION SELECT grid_id FROM inner_cells)"""
+
+CELL_NAME_PAIRS_SQL = f"""WITH {_NAMES_CTE}, cells AS ({CELLS_IN_AREA_SQL})
+SELECT cells.grid_id, sel.characteristic FROM cells CROSS JOIN sel"""
+
+BUILD_INVENTORY_SQL = f"""WITH pairs AS ({CELL_NAME_PAIRS_SQL}),
+r AS (SELECT site_id, characteristic, count(*) AS n FROM wq_results
+      WHERE media IN ({_MEDIA}) AND start_date BETWEEN '{settings.START_DATE}' AND '{settings.END_DATE}' GROUP BY ALL),
+j AS (SELECT s.site_id, s.org_id, s.org_name, s.provider, s.site_type, r.characteristic, s.lon, s.lat,
+             CAST(CAST(least(greatest(floor((s.lat + 90) / 2), 0), 89) * 180
+                  + least(greatest(floor((s.lon + 180) / 2), 0), 179) + 1 AS BIGINT) AS VARCHAR) AS grid_id, r.n
+      FROM r JOIN wq_sites s ON r.site_id = s.site_id
+      WHERE s.site_type IN ({_SITE_TYPES}) AND s.lon IS NOT NULL AND s.lat IS NOT NULL)
+SELECT site_id, org_id, org_name, provider, site_type, characteristic, lon, lat, grid_id,
+       CAST(sum(n) AS BIGINT) AS result_count
+FROM j WHERE (grid_id, characteristic) IN (SELECT (grid_id, characteristic) FROM pairs)
+GROUP BY ALL HAVING sum(n) >= {settings.MIN_RESULTS}"""
+
+AREA_POLYGONS_SQL = """WITH r AS (SELECT feature_id, part, ring, any_value(lake_w_state) AS lake_w_state,
+                  list({'lon': lon, 'lat': lat} ORDER BY seq) AS pts FROM watersheds GROUP BY ALL)
+SELECT feature_id, part, any_value(lake_w_state) AS lake_w_state,
+       any_value(pts) FILTER (WHERE ring = 0) AS outline,
+       coalesce(list(pts ORDER BY ring) FILTER (WHERE ring <> 0), []) AS holes
+FROM r GROUP BY feature_id, part"""
+
+DISSOLVE_FLOWLINES_SQL = """WITH l AS (SELECT comid, stream_order, feature_id, part,
+                  list({'lon': lon, 'lat': lat} ORDER BY seq) AS line FROM flowlines GROUP BY ALL)
+SELECT comid, stream_order, list(line ORDER BY feature_id, part) AS lines,
+       CAST(sum(len(line)) AS BIGINT) AS n_vertices FROM l GROUP BY comid, stream_order"""
+
+EXPORT_DATASETS_SQL = f"""SELECT 'harmonized_results' AS dataset, (SELECT count(*) FROM ({HARMONIZED_RESULTS_SQL})) AS n_rows
+UNION ALL SELECT 'enriched_results', (SELECT count(*) FROM ({ENRICHED_RESULTS_SQL}))
+UNION ALL SELECT 'enriched_inventory', (SELECT count(*) FROM ({ENRICHED_INVENTORY_SQL}))"""
