@@ -15,10 +15,19 @@ from limnos.operators.spatial import site_bbox
 log = logging.getLogger("limnos")
 
 
-def _requested(results: DataFrame, media, start_date, end_date) -> DataFrame:
+def request_filter_results(
+    results: DataFrame,
+    media: Sequence[str] = settings.SAMPLE_MEDIA,
+    start_date: str = settings.START_DATE,
+    end_date: str = settings.END_DATE,
+) -> DataFrame:
+    """Results under the request's media and date range (site types come from the plan)."""
     return request_filter(results, None, media, None, start_date, end_date)
 
 
+_requested = request_filter_results
+
+
 def id_batch_keys(plan: DataFrame) -> DataFrame:
     """(site_id, characteristic) pairs of the batches requested by id."""
     return plan.where(F.col("pull_by_id")).select("site_id", "characteristic").distinct()

@@ -539,3 +539,21 @@ SELECT comid, stream_order, list(line ORDER BY feature_id, part) AS lines,
 EXPORT_DATASETS_SQL = f"""SELECT 'harmonized_results' AS dataset, (SELECT count(*) FROM ({HARMONIZED_RESULTS_SQL})) AS n_rows
 UNION ALL SELECT 'enriched_results', (SELECT count(*) FROM ({ENRICHED_RESULTS_SQL}))
 UNION ALL SELECT 'enriched_inventory', (SELECT count(*) FROM ({ENRICHED_INVENTORY_SQL}))"""
+
+_PREV = "FROM wq_inventory i JOIN wq_sites s"
+assert _PREV in FETCH_RESULTS_SQL
+_PREV_FETCH_SQL = FETCH_RESULTS_SQL.replace(_PREV, "FROM wq_inventory_prev i JOIN wq_sites s")
+_PREV_PLAN_SQL = DOWNLOAD_PLAN_SQL.replace(_PREV, "FROM wq_inventory_prev i JOIN wq_sites s")
+
+REFRESH_CHANGED_GROUPS_SQL = f"""WITH changed AS ({CHANGED_PARTITIONS_SQL}),
+pp AS ({_PREV_PLAN_SQL}), cp AS ({DOWNLOAD_PLAN_SQL}),
+pairs AS (SELECT DISTINCT site_id, characteristic FROM (
+            SELECT grid_id, characteristic, site_id FROM pp UNION ALL SELECT grid_id, characteristic, site_id FROM cp) u
+          WHERE EXISTS (SELECT 1 FROM changed c WHERE c.grid_id = u.grid_id AND c.characteristic = u.characteristic)),
+pf AS ({_PREV_FETCH_SQL}), cf AS ({FETCH_RESULTS_SQL})
+SELECT * FROM pf WHERE NOT EXISTS (SELECT 1 FROM pairs p WHERE p.site_id = pf.site_id AND p.characteristic = pf.characteristic)
+UNION ALL
+SELECT * FROM cf WHERE EXISTS (SELECT 1 FROM pairs p WHERE p.site_id = cf.site_id AND p.characteristic = cf.characteristic)"""
+
+RESUME_DOWNLOAD_SQL = FETCH_RESULTS_SQL
+HARMONIZE_RESULTS_STREAM_SQL = HARMONIZED_RESULTS_SQL
