@@ -1,10 +1,13 @@
 import os
+import sys
 import tempfile
 
 import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+
 TABLES = (
     "wq_results", "wq_sites", "wq_inventory", "wq_inventory_prev", "param_groups",
     "char_vocab", "watersheds", "lakes", "flowlines",
