@@ -11,9 +11,27 @@ from pyspark.sql import functions as F
 from limnos import settings
 from limnos.operators.inventory import request_filter
 from limnos.operators.spatial import site_bbox
+from limnos.session import broadcast_if_small
 
 log = logging.getLogger("limnos")
 
+# Largest number of (site_id, characteristic) keys sent to every executor for the
+# semi join with the results; beyond it the join shuffles both sides instead.
+MAX_BROADCAST_KEYS = 2_000_000
+
+
+def keep_requested(requested: DataFrame, keys: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Results whose (site_id, characteristic) is among the keys, each record once.
+
+    The keys are bounded by the plan, not the results; when their counted size
+    allows, they are broadcast so the results table is filtered where it is read
+    and is shuffled only once later (by the de-duplication key). Larger key sets
+    fall back to a shuffled semi join, whose busy-site partitions adaptive
+    execution splits.
+    """
+    keys = broadcast_if_small(keys.select("site_id", "characteristic"), MAX_BROADCAST_KEYS)
+    return requested.join(keys, ["site_id", "characteristic"], "left_semi").select(*columns)
+
 
 def request_filter_results(
     results: DataFrame,
@@ -57,9 +75,7 @@ def fetch_by_id(
     end_date: str = settings.END_DATE,
 ) -> DataFrame:
     """Requested results of the by-id batches; each record once."""
-    return _requested(results, media, start_date, end_date).join(
-        id_batch_keys(plan), ["site_id", "characteristic"], "left_semi"
-    ).select(*results.columns)
+    return keep_requested(_requested(results, media, start_date, end_date), id_batch_keys(plan), results.columns)
 
 
 def fetch_by_bbox(
@@ -72,9 +88,9 @@ def fetch_by_bbox(
     pad_deg: float = settings.BBOX_PAD_DEG,
 ) -> DataFrame:
     """Requested results of the box batches, filtered back to each batch's own ids and names."""
-    return _requested(results, media, start_date, end_date).join(
-        bbox_batch_keys(plan, sites, pad_deg), ["site_id", "characteristic"], "left_semi"
-    ).select(*results.columns)
+    return keep_requested(
+        _requested(results, media, start_date, end_date), bbox_batch_keys(plan, sites, pad_deg), results.columns
+    )
 
 
 def fetch_results(
@@ -89,13 +105,10 @@ def fetch_results(
     """All records the plan requests, in one scan of the results.
 
     The keys of both batch kinds are combined first, so the large table passes a
-    single semi join (adaptive execution splits a skewed busy-site partition) and a
-    record matching several plan rows appears once.
+    single semi join and a record matching several plan rows appears once.
     """
     keys = id_batch_keys(plan).unionByName(bbox_batch_keys(plan, sites, pad_deg)).distinct()
-    return _requested(results, media, start_date, end_date).join(
-        keys, ["site_id", "characteristic"], "left_semi"
-    ).select(*results.columns)
+    return keep_requested(_requested(results, media, start_date, end_date), keys, results.columns)
 
 
 def download_summary(fetched: DataFrame) -> DataFrame:

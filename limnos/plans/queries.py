@@ -26,7 +26,7 @@ from limnos.operators import (
     vocabulary,
 )
 from limnos.plans.datapull import DataPull, PullSettings, dataset_profile as _profile
-from limnos.session import work_dir
+from limnos.session import materialize, work_dir
 from limnos.sources import sinks
 from limnos.sources.tables import Tables
 
@@ -42,6 +42,17 @@ def _written(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Data
     return back.select(*[F.col(f"`{c}`") for c in df.columns])
 
 
+def _logged(summary: DataFrame, path: str, order_by: Sequence[str]) -> DataFrame:
+    """Compute a summary once, write it as a CSV log and return the computed rows.
+
+    The rows are written once as Parquet, so the log and the returned DataFrame
+    do not each recompute the pipeline behind the summary.
+    """
+    done = materialize(summary, "summary")
+    sinks.write_summary_csv(done, path, order_by)
+    return done
+
+
 # ---------------------------------------------------------------- names
 
 
@@ -160,8 +171,7 @@ def build_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def inventory_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rows and summed counts per name of the area inventory, also written as CSV."""
     summary = inventory.inventory_summary(DataPull(spark, data_dir).area_inventory)
-    sinks.write_summary_csv(summary, _out(spark, "inventory-summary", output_dir), ["characteristic"])
-    return summary
+    return _logged(summary, _out(spark, "inventory-summary", output_dir), ["characteristic"])
 
 
 def site_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,7 +247,7 @@ def number_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def download_plan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The download plan, written as CSV ordered by batch label."""
     plan = DataPull(spark, data_dir).plan
-    sinks.write_summary_csv(plan, _out(spark, "download-plan", output_dir), ["download_grp", "site_id", "characteristic"])
+    sinks.write_table_csv(plan, _out(spark, "download-plan", output_dir), ["download_grp", "site_id", "characteristic"])
     return plan
 
 
@@ -275,16 +285,16 @@ def fetch_results(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def download_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Distinct sites and rows fetched per name, also written as CSV."""
     summary = fetch.download_summary(DataPull(spark, data_dir).fetched)
-    sinks.write_summary_csv(summary, _out(spark, "download-summary", output_dir), ["characteristic"])
-    return summary
+    return _logged(summary, _out(spark, "download-summary", output_dir), ["characteristic"])
 
 
 def download_reconciliation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Expected against fetched counts per fetched name; differences are logged, fetched counts written."""
     pull = DataPull(spark, data_dir)
-    actual = fetch.download_summary(pull.fetched)
-    sinks.write_summary_csv(actual, _out(spark, "download-summary", output_dir), ["characteristic"])
-    reconciled = fetch.reconcile_counts(inventory.inventory_summary(pull.area_inventory), actual)
+    actual = _logged(fetch.download_summary(pull.fetched), _out(spark, "download-summary", output_dir), ["characteristic"])
+    reconciled = materialize(
+        fetch.reconcile_counts(inventory.inventory_summary(pull.area_inventory), actual), "reconciliation"
+    )
     fetch.warn_differences(reconciled)
     return reconciled
 
@@ -400,8 +410,7 @@ def drop_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 def records_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Harmonized record counts by parameter, name and unit, written as CSV (NULL as NA)."""
     summary = reports.records_summary(DataPull(spark, data_dir).harmonized)
-    sinks.write_summary_csv(summary, _out(spark, "records-summary", output_dir), ["parameter", "characteristic", "unit"])
-    return summary
+    return _logged(summary, _out(spark, "records-summary", output_dir), ["parameter", "characteristic", "unit"])
 
 
 def enriched_results(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -74,6 +74,21 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
     return df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a source that yields fewer input splits than the session has cores.
+
+    A small file with one row group is read by one task, and every per-row step
+    fused into that stage (parsing, joins, map-side aggregation) would run in
+    that task. Filters and column pruning still reach the scan, because the
+    optimizer pushes them below the repartition. Sources already split across
+    the cluster are returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write a stage once as Parquet under the shared checkpoint folder and read it back.
 

@@ -27,6 +27,24 @@ def write_summary_csv(df: DataFrame, path: str, order_by: Sequence[str] | None =
     )
 
 
+def write_table_csv(df: DataFrame, path: str, order_by: Sequence[str]) -> None:
+    """Write a table of any size as CSV part files whose concatenation is sorted.
+
+    The global sort range-partitions the rows, so each part file holds one key
+    range and no task holds the whole table; NULL is written as NA.
+    """
+    (
+        df.orderBy(*order_by)
+        .write.mode("overwrite")
+        .option("header", True)
+        .option("nullValue", "NA")
+        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+
+
 def write_dataset(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write (or overwrite) an exported dataset as Parquet."""
     writer = df.write.mode("overwrite")

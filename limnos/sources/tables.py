@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from limnos.session import spread
+
 # Raw result columns in delivery order; the order breaks de-duplication ties.
 RESULT_COLUMNS = (
     "org_id",
@@ -83,6 +85,9 @@ class Tables:
         self.data_dir = data_dir
 
     def __getattr__(self, name: str) -> DataFrame:
+        if name == "wq_results":
+            # The large table feeds per-row parsing; make sure all cores share it.
+            return spread(read_table(self.spark, self.data_dir, name))
         if name in TABLE_NAMES:
             return read_table(self.spark, self.data_dir, name)
         raise AttributeError(name)
