@@ -46,9 +46,11 @@ class DataPull:
     """The stages of a data pull over one folder of landed tables."""
 
     def __init__(self, spark: SparkSession, data_dir: str, config: PullSettings | None = None,
-                 inventory_table: str = "wq_inventory", materialize: bool = True):
+                 inventory_table: str = "wq_inventory", materialize: bool = True, write_harmonized: bool = False):
         self.spark = spark
         self.materialize = materialize
+        # A job reading the harmonized results several times writes them once.
+        self.write_harmonized = write_harmonized
         self.t = Tables(spark, data_dir)
         self.cfg = config or PullSettings()
         self.inventory_table = inventory_table
@@ -165,7 +167,8 @@ class DataPull:
 
     @cached_property
     def harmonized(self) -> DataFrame:
-        return units.clean_by_parameter(self.cleaned, self.cfg.cleaners)
+        out = units.clean_by_parameter(self.cleaned, self.cfg.cleaners)
+        return materialize(out, "harmonized") if self.write_harmonized else out
 
     @cached_property
     def enriched(self) -> DataFrame:

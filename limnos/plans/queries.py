@@ -25,7 +25,7 @@ from limnos.operators import (
     units,
     vocabulary,
 )
-from limnos.plans.datapull import DataPull, PullSettings, dataset_profile as _profile
+from limnos.plans.datapull import DataPull, PullSettings, enrich_results, dataset_profile as _profile
 from limnos.session import materialize, work_dir
 from limnos.sources import sinks
 from limnos.sources.tables import Tables
@@ -476,20 +476,23 @@ def temperature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-run figures of the harmonized data pull."""
-    return _profile(DataPull(spark, data_dir))
+    return _profile(DataPull(spark, data_dir, write_harmonized=True))
 
 
 def export_datasets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the three final datasets (overwriting earlier exports) and report their row counts."""
+    """Write the three final datasets (overwriting earlier exports) and report their row counts.
+
+    The enriched results are built from the written harmonized results, so the
+    harmonization runs once.
+    """
     out = _out(spark, "export", output_dir)
     pull = DataPull(spark, data_dir)
-    datasets = {
-        "harmonized_results": (pull.harmonized, ["parameter"]),
-        "enriched_results": (pull.enriched, []),
-        "enriched_inventory": (pull.enriched_inventory, []),
-    }
-    counts = []
-    for name, (df, partition_by) in datasets.items():
-        sinks.write_dataset(df, f"{out}/{name}", partition_by)
-        counts.append((name, spark.read.parquet(f"{out}/{name}").count()))
+    harmonized = _written(pull.harmonized, f"{out}/harmonized_results", ["parameter"])
+    enriched = _written(enrich_results(harmonized, pull.category, pull.dictionary), f"{out}/enriched_results")
+    inventory_rows = _written(pull.enriched_inventory, f"{out}/enriched_inventory")
+    counts = [
+        ("harmonized_results", harmonized.count()),
+        ("enriched_results", enriched.count()),
+        ("enriched_inventory", inventory_rows.count()),
+    ]
     return spark.createDataFrame(counts, "dataset string, n_rows bigint")
