@@ -11,7 +11,8 @@ def write_summary_csv(df: DataFrame, path: str, order_by: Sequence[str] | None =
     """Write a small summary as one CSV file with a header; NULL is written as NA.
 
     Summaries have one row per group, so a single output file is bounded by the
-    number of groups, not by the data.
+    number of groups, not by the data. Empty text is written quoted, so it reads
+    back as empty text and not as NULL.
     """
     out = df.coalesce(1)
     if order_by:
@@ -20,7 +21,6 @@ def write_summary_csv(df: DataFrame, path: str, order_by: Sequence[str] | None =
         out.write.mode("overwrite")
         .option("header", True)
         .option("nullValue", "NA")
-        .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
@@ -38,7 +38,6 @@ def write_table_csv(df: DataFrame, path: str, order_by: Sequence[str]) -> None:
         .write.mode("overwrite")
         .option("header", True)
         .option("nullValue", "NA")
-        .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
