@@ -144,3 +144,21 @@ def records_summary(df: DataFrame, columns: Sequence[str] = ("parameter", "chara
     """Row counts by the given columns, ignoring absent ones; NULLs form their own groups."""
     present = [c for c in columns if c in df.columns]
     return df.groupBy(*present).agg(F.count(F.lit(1)).alias("n_records"))
+
+
+def category_summary(enriched: DataFrame) -> DataFrame:
+    """Per parameter and waterbody category: distinct sites, records and the first and last date.
+
+    Shows how much data each parameter has at sites along larger streams, along
+    saline lakes, or neither. NULL parameters and categories form their own
+    groups; text that is not a valid date is ignored by the date range. The
+    distinct-site count is a two-level aggregation that combines map-side, so a
+    busy site is reduced before it is shuffled.
+    """
+    day = F.try_to_date(F.col("start_date"), "yyyy-MM-dd")
+    return enriched.groupBy("parameter", "stream_order_category").agg(
+        F.count_distinct("site_id").alias("n_sites"),
+        F.count(F.lit(1)).alias("n_records"),
+        F.min(day).alias("min_date"),
+        F.max(day).alias("max_date"),
+    )

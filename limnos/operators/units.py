@@ -52,7 +52,7 @@ def conductivity_rules(borrow_limit_unit: bool = False) -> ColumnRules:
 
     With a value: 'mS/cm' is multiplied by 1000; 'mS/cm', 'umho/cm' and
     'uS/cm @25C' become 'uS/cm'. By default a value with a NULL unit is erased to
-    NULL, as the original cleaner's NA condition does. With ``borrow_limit_unit``
+    NULL, since its unit cannot be known. With ``borrow_limit_unit``
     a NULL unit is first filled from the detection limit's unit, and no value is
     ever erased.
     """

@@ -474,6 +474,11 @@ def temperature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.match_characteristic(reports.locate_coverage(pull.coverage, pull.area_inventory))
 
 
+def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sites, records and date range per parameter and waterbody category of the enriched results."""
+    return reports.category_summary(DataPull(spark, data_dir).enriched)
+
+
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-run figures of the harmonized data pull."""
     return _profile(DataPull(spark, data_dir, write_harmonized=True))

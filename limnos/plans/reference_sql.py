@@ -471,6 +471,10 @@ SELECT s.site_id, s.characteristic, s.min_date, s.max_date, s.nbr_observations,
 FROM s LEFT JOIN y ON s.site_id = y.site_id AND s.characteristic = y.characteristic
        LEFT JOIN m ON s.site_id = m.site_id AND s.characteristic = m.characteristic"""
 
+CATEGORY_SUMMARY_SQL = f"""SELECT parameter, stream_order_category, count(DISTINCT site_id) AS n_sites,
+       count(*) AS n_records, min(TRY_CAST(start_date AS DATE)) AS min_date, max(TRY_CAST(start_date AS DATE)) AS max_date
+FROM ({ENRICHED_RESULTS_SQL}) GROUP BY parameter, stream_order_category"""
+
 OBSERVATION_CLASSES_SQL = f"SELECT * FROM ({COVERAGE_SQL}) WHERE nbr_obs_classes = '>1,000'"
 
 LOCATE_COVERAGE_SQL = f"""WITH c AS ({COVERAGE_SQL}), p AS (SELECT DISTINCT site_id, lon, lat FROM ({AREA_INVENTORY_SQL}))
