@@ -68,6 +68,63 @@ TABLE_NAMES = (
 )
 
 
+# Portal column names of result records and the library's names for them, in delivery order.
+PORTAL_RESULT_NAMES = {
+    "OrganizationIdentifier": "org_id",
+    "MonitoringLocationIdentifier": "site_id",
+    "ActivityStartDate": "start_date",
+    "ActivityStartTime.Time": "start_time",
+    "ActivityStartTime.TimeZoneCode": "time_zone",
+    "CharacteristicName": "characteristic",
+    "ResultMeasureValue": "value",
+    "DetectionQuantitationLimitMeasure.MeasureValue": "limit_value",
+    "ResultSampleFractionText": "fraction",
+    "ResultMeasure.MeasureUnitCode": "unit",
+    "DetectionQuantitationLimitMeasure.MeasureUnitCode": "limit_unit",
+    "ResultDetectionConditionText": "detection_condition",
+    "ResultCommentText": "result_comment",
+    "ResultTemperatureBasisText": "temperature_basis",
+}
+
+# Portal column names of site and inventory records and the library's names for them.
+PORTAL_SITE_NAMES = {
+    "MonitoringLocationIdentifier": "site_id",
+    "OrganizationIdentifier": "org_id",
+    "OrganizationFormalName": "org_name",
+    "ProviderName": "provider",
+    "ResolvedMonitoringLocationTypeName": "site_type",
+    "HorizontalCoordinateReferenceSystemDatumName": "datum",
+    "CharacteristicName": "characteristic",
+    "resultCount": "result_count",
+}
+
+
+def rename_columns(df: DataFrame, mapping: dict[str, str], strict: bool = True) -> DataFrame:
+    """Rename columns by a mapping; columns not in the mapping pass through unchanged.
+
+    With ``strict`` every mapped source column must be present; otherwise absent
+    ones are ignored. Names are matched exactly, so dotted portal names such as
+    'ActivityStartTime.Time' need no quoting.
+    """
+    missing = [c for c in mapping if c not in df.columns]
+    if strict and missing:
+        raise ValueError(f"columns missing from the input: {missing}")
+    return df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns})
+
+
+def read_portal_results(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
+    """Result records as the portal delivers them, every field as text, renamed to library names.
+
+    CSV is read with a header and without type inference, so values keep their
+    delivered text; extra portal columns are carried along.
+    """
+    reader = spark.read.format(fmt)
+    if fmt == "csv":
+        reader = reader.option("header", True).option("inferSchema", False)
+    df = reader.load(path)
+    return rename_columns(df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in df.columns]), PORTAL_RESULT_NAMES)
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 

@@ -85,3 +85,27 @@ def test_stream_restarted_between_waves_equals_batch(spark):
     streamed = stream.read_harmonized(spark, f"{root}/store", batch.columns)
     a, b = rows_of(streamed.toPandas()), rows_of(batch.toPandas())
     assert len(a) == 4 and same_rows(a, b)
+
+
+def test_portal_names_are_renamed(spark):
+    import pytest
+
+    from limnos.sources.tables import PORTAL_RESULT_NAMES, read_portal_results, rename_columns
+
+    header = list(PORTAL_RESULT_NAMES) + ["ActivityMediaName"]
+    path = _folder(spark, "portal-csv")
+    os.makedirs(path)
+    # Two made-up portal records; the second keeps a padded number and an empty limit.
+    with open(f"{path}/part.csv", "w") as fh:
+        fh.write(",".join(header) + "\n")
+        fh.write("ORG,ORG-1,2001-05-01,10:00:00,MST,pH,7.1,,Total,std units,,,,,Water\n")
+        fh.write('ORG,ORG-2,2001-05-02,,,\"Temperature, water\", 12 ,,,deg C,,,,,Water\n')
+    df = read_portal_results(spark, path)
+    assert df.columns == list(PORTAL_RESULT_NAMES.values()) + ["ActivityMediaName"]
+    rows = df.orderBy("site_id").collect()
+    assert rows[0].start_time == "10:00:00" and rows[1].characteristic == "Temperature, water" and rows[1].value == " 12 "
+    assert dict(df.dtypes)["value"] == "string"
+    partial = spark.createDataFrame([("X", "1")], "`CharacteristicName` string, `ActivityStartTime.Time` string")
+    assert rename_columns(partial, PORTAL_RESULT_NAMES, strict=False).columns == ["characteristic", "start_time"]
+    with pytest.raises(ValueError):
+        rename_columns(partial, PORTAL_RESULT_NAMES)
