@@ -135,18 +135,33 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to the landed tables of one data folder."""
+    """Lazy access to the landed tables of one data folder.
+
+    Every access returns a fresh DataFrame, so a table can appear on both sides
+    of a join. A table's schema is read from its files once and given to later
+    reads, which then skip schema discovery; columns beyond the known ones are
+    carried along.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self._schemas: dict[str, T.StructType] = {}
+
+    def _read(self, name: str) -> DataFrame:
+        path = table_path(self.data_dir, name)
+        if name in self._schemas:
+            return self.spark.read.schema(self._schemas[name]).parquet(path)
+        df = self.spark.read.parquet(path)
+        self._schemas[name] = df.schema
+        return df
 
     def __getattr__(self, name: str) -> DataFrame:
         if name == "wq_results":
             # The large table feeds per-row parsing; make sure all cores share it.
-            return spread(read_table(self.spark, self.data_dir, name))
+            return spread(self._read(name))
         if name in TABLE_NAMES:
-            return read_table(self.spark, self.data_dir, name)
+            return self._read(name)
         raise AttributeError(name)
 
 
