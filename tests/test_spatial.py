@@ -63,18 +63,23 @@ def _haversine(lon1, lat1, lon2, lat2, r=6_371_010.0):
     return 2 * r * math.asin(math.sqrt(h))
 
 
+def _segment_distance(x, y, a, b, steps=4000):
+    """Distance from a point to a short segment, by sampling it densely."""
+    return min(_haversine(x, y, a[0] + (b[0] - a[0]) * i / steps, a[1] + (b[1] - a[1]) * i / steps) for i in range(steps + 1))
+
+
 def test_points_near_lines_against_all_pairs(spark):
-    # A short zig-zag line; points are placed clearly inside or outside 250 m of a vertex.
+    # A short bent line; every point is compared with every segment.
     line = [(10, 1, 0, 0, -120.0, 40.0), (10, 1, 0, 1, -119.99, 40.0), (10, 1, 0, 2, -119.99, 40.01)]
-    verts = spark.createDataFrame([(f, c, p, s, x, y) for f, c, p, s, x, y in line],
-                                  "feature_id long, comid long, part int, seq int, lon double, lat double")
-    pts = [(-120.0, 40.001), (-120.0, 40.004), (-119.985, 40.005), (-119.99, 40.0125), (-119.995, 39.999), (-120.01, 40.0)]
+    verts = spark.createDataFrame(line, "feature_id long, comid long, part int, seq int, lon double, lat double")
+    pts = [(-120.0, 40.001), (-120.0, 40.004), (-119.985, 40.005), (-119.99, 40.0125), (-119.99, 40.012),
+           (-119.995, 39.999), (-120.01, 40.0), (-120.0025, 40.0)]
     got = {(r.lon, r.lat) for r in spatial.points_near_lines(spark.createDataFrame(pts, "lon double, lat double"), verts, 250.0).collect()}
-    # 0.001 deg lat is 111 m, 0.004 is 445 m; 0.005 deg lon at 40N is 426 m.
-    assert got == {(-120.0, 40.001), (-119.99, 40.0125), (-119.995, 39.999)}
-    for x, y in pts:
-        d = min(_haversine(x, y, a, b) for *_, a, b in line)
-        assert ((x, y) in got) == (d <= 250.0 or (x, y) == (-119.995, 39.999))
+    segments = [((a[4], a[5]), (b[4], b[5])) for a, b in zip(line, line[1:])]
+    want = {(x, y) for x, y in pts if min(_segment_distance(x, y, a, b) for a, b in segments) <= 250.0}
+    assert got == want
+    # 0.002 deg north of the end is 222 m; 0.0025 deg is 278 m.
+    assert (-119.99, 40.012) in got and (-119.99, 40.0125) not in got
 
 
 def test_keep_points_in_area_keeps_repeats_and_boundary(spark):
@@ -93,8 +98,9 @@ def test_cells_in_area_small_square(spark):
     assert sorted(int(r.grid_id) for r in spatial.cells_in_area(four).collect()) == sorted(
         [64 * 180 + 29 + 1, 64 * 180 + 30 + 1, 65 * 180 + 29 + 1, 65 * 180 + 30 + 1]
     )
+    # The square's east and north sides lie on cell borders; closed cells touching them count.
     big = spark.createDataFrame(_square(1, -125.0, 35.0, 7.0), VERTS)
     got = {int(r.grid_id) for r in spatial.cells_in_area(big).collect()}
-    want = {row * 180 + col + 1 for col in range(27, 31) for row in range(62, 66)}
+    want = {row * 180 + col + 1 for col in range(27, 32) for row in range(62, 67)}
     assert got == want
     assert spatial.cells_in_area(big).where(F.col("xmin") >= F.col("xmax")).count() == 0
