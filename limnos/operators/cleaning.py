@@ -59,13 +59,18 @@ def flag_duplicates(df: DataFrame, key: Sequence[str] = settings.DUPLICATE_KEY)
 
     The per-key counts are a partially aggregated group-by, joined back on the
     key, so a key holding a large share of all rows is split by adaptive skew
-    handling rather than buffered in one task.
+    handling (or the repeated keys are broadcast) rather than buffered in one task.
     """
     counts = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_copies"))
-    k = counts.select(*[F.col(c).alias(f"_k_{c}") for c in key], "_copies")
+    # Only keys with copies are joined back: a few percent of all keys, which adaptive
+    # execution can broadcast when small enough.
+    repeated = counts.where(F.col("_copies") > 1)
+    k = repeated.select(*[F.col(c).alias(f"_k_{c}") for c in key], F.lit(True).alias("_repeated"))
     cond = reduce(lambda a, b: a & b, [df[c].eqNullSafe(k[f"_k_{c}"]) for c in key])
     joined = df.join(k, cond, "left")
-    return joined.select(*[df[f"`{c}`"] for c in df.columns], (F.col("_copies") > 1).alias(DUPLICATE_FLAG))
+    return joined.select(
+        *[df[f"`{c}`"] for c in df.columns], F.coalesce(F.col("_repeated"), F.lit(False)).alias(DUPLICATE_FLAG)
+    )
 
 
 def _survivor_struct(columns: Sequence[str], key: Sequence[str]) -> tuple[Column, list[str]]:
