@@ -60,14 +60,16 @@ def _pair(free: np.ndarray, total: int) -> tuple[int, ...] | None:
     return (int(a[fits.argmax()]), total - int(a[fits.argmax()])) if fits.any() else None
 
 
-def _complement(free: np.ndarray, gap: int) -> tuple[int, ...] | None:
-    """One, two or three available lengths that fill a gap exactly."""
+def _complement(free: np.ndarray, gap: int, most: int) -> tuple[int, ...] | None:
+    """One, two or three available lengths, `most` of them, that fill a gap exactly."""
     if gap == 0:
         return ()
     if free[gap]:
         return (gap,)
-    if found := _pair(free, gap):
+    if most > 1 and (found := _pair(free, gap)):
         return found
+    if most < 3:
+        return None
     for c in np.flatnonzero(free[: gap - 1])[::-1]:
         free[c] -= 1
         found = _pair(free, gap - int(c))
@@ -78,10 +80,19 @@ def _complement(free: np.ndarray, gap: int) -> tuple[int, ...] | None:
 
 
 def plan(counts: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
+    """The best of three plans, which fill gaps exactly with up to one, two or three pieces.
+
+    Larger combinations fill more sequences, but where short pieces are scarce they use
+    them up too early.
+    """
+    return min((_plan(counts, most) for most in (3, 2, 1)), key=lambda p: sum(times for _, times in p))
+
+
+def _plan(counts: np.ndarray, most: int) -> list[tuple[tuple[int, ...], int]]:
     """Which lengths share a sequence, as (lengths, number of such sequences).
 
     `counts[n]` is the number of pieces of length n, up to the capacity. From the
-    longest down, pieces are joined by one, two or three others that fill the sequence
+    longest down, pieces are joined by up to `most` others that fill the sequence
     exactly, as often as all of them last; the rest goes best-fit into the fullest
     sequence with room. The work depends on the number of lengths, not of pieces.
     """
@@ -91,7 +102,7 @@ def plan(counts: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
     for n in range(capacity, 0, -1):
         while free[n]:
             free[n] -= 1
-            others = _complement(free, capacity - n)
+            others = _complement(free, capacity - n, most)
             free[n] += 1
             if others is None:
                 rest.append((n, int(free[n])))

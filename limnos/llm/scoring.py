@@ -84,11 +84,15 @@ def _descend(weights: np.ndarray, memory: np.ndarray, features: np.ndarray, targ
     error = np.exp(_log_probabilities(weights, features))
     error[np.arange(len(target)), target] -= 1
     for j in range(features.shape[1]):
-        order = np.argsort(features[:, j], kind="stable")
-        rows, first = np.unique(features[order, j], return_index=True)
-        gradient = np.add.reduceat(error[order], first, axis=0)
+        column = features[:, j].astype(np.uint16)  # short keys are sorted in linear time
+        order = np.argsort(column, kind="stable")
+        ordered = column[order]
+        first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+        rows = ordered[first]
+        # Two neighbouring floats are added at once as the parts of a complex number.
+        gradient = np.add.reduceat(error.take(order, 0).view(np.complex64), first, axis=0).view(np.float32)
         memory[rows] += (gradient**2).mean(1)
-        weights[rows] -= rate * gradient / np.sqrt(memory[rows] + 1)[:, None]
+        weights[rows] -= gradient * (rate / np.sqrt(memory[rows] + 1))[:, None]
 
 
 def count_words(training: DataFrame) -> DataFrame:

@@ -59,7 +59,8 @@ def path_templates(paths: DataFrame, depth: int = 6, min_labelled: int = 5, z: f
     all its parent's pages by more than `z` standard errors; branches that do not differ
     are merged under `*`, and so are segments too variable to gather `min_labelled`
     labels each. Segments beyond `depth` do not split templates further. A template's
-    share is drawn towards its host's, and that towards the share of all hosts.
+    share is drawn towards its host's, and that towards one half, as a host without
+    labels speaks neither way.
     """
     sums = [F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")]
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
@@ -77,9 +78,8 @@ def path_templates(paths: DataFrame, depth: int = 6, min_labelled: int = 5, z: f
         joined = tree.withColumn("segment", segment).join(own, ["host", "template", "segment"], "left")
         tree = materialize(joined.select(*paths.columns, "segments", F.concat("template", step).alias("template")), "url-paths")
 
-    total = tree.agg(*sums).select((F.coalesce("blocked", F.lit(0)) / F.greatest("labelled", F.lit(1))).alias("overall"))
-    hosts = tree.groupBy("host").agg(*sums).join(F.broadcast(total))  # one row
-    hosts = materialize(hosts.select("host", _share(F.col("blocked"), F.col("labelled"), F.col("overall"), strength).alias("prior")), "url-hosts")
+    hosts = tree.groupBy("host").agg(*sums)
+    hosts = materialize(hosts.select("host", _share(F.col("blocked"), F.col("labelled"), F.lit(0.5), strength).alias("prior")), "url-hosts")
     shares = tree.groupBy("host", "template").agg(*sums).join(hosts, "host")
     shares = materialize(shares.select("host", "template", _share(F.col("blocked"), F.col("labelled"), F.col("prior"), strength).alias("blocked_share")), "url-templates")
     return tree.join(shares, ["host", "template"]).select("host", "path", "template", "blocked_share")
