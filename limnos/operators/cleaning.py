@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from limnos import settings
@@ -83,18 +83,23 @@ def _survivor_struct(columns: Sequence[str], key: Sequence[str]) -> tuple[Column
     return F.struct(*fields), payload
 
 
-def remove_duplicates(df: DataFrame, key: Sequence[str] = settings.DUPLICATE_KEY) -> DataFrame:
+def remove_duplicates(
+    df: DataFrame, key: Sequence[str] = settings.DUPLICATE_KEY, removed: Observation | None = None
+) -> DataFrame:
     """Keep one deterministic survivor per key and flag keys that had copies.
 
     The survivor is the first row when sorted ascending on every column in column
     order, NULLs last, text in binary order. It is computed as the minimum of a
     struct of (is-NULL, value) pairs, which combines map-side before the shuffle,
     so no key is ever sorted or buffered whole. The survivor's duplicate flag is
-    true when its key had two or more rows.
+    true when its key had two or more rows. An observation given as `removed` gets the
+    number of rows removed, as `rows`, when the result is first computed.
     """
     columns = [c for c in df.columns if c != DUPLICATE_FLAG]
     ordering, payload = _survivor_struct(columns, key)
     grouped = df.groupBy(*key).agg(F.min(ordering).alias("_first"), F.count(F.lit(1)).alias("_copies"))
+    if removed is not None:
+        grouped = grouped.observe(removed, F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("rows"))
     restored = {c: F.col("_first").getField(f"v{i}").alias(c) for i, c in enumerate(payload)}
     out = [restored.get(c, F.col(f"`{c}`")) for c in columns]
     return grouped.select(*out, (F.col("_copies") > 1).alias(DUPLICATE_FLAG))
@@ -114,9 +119,9 @@ def clean_results(
     return flag_duplicates(flagged, key)
 
 
-def duplicates_removed(before: DataFrame, after: DataFrame) -> int:
-    """Number of rows removed by de-duplication, logged for the run's record."""
-    n = before.count() - after.count()
+def log_removed(removed: Observation) -> int:
+    """Log and return the number of duplicated rows that an already computed de-duplication removed."""
+    n = removed.get["rows"]
     log.info("removed %d duplicated rows", n)
     return n
 

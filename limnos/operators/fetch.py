@@ -11,25 +11,18 @@ from pyspark.sql import functions as F
 from limnos import settings
 from limnos.operators.inventory import request_filter
 from limnos.operators.spatial import site_bbox
-from limnos.session import broadcast_if_small
+from limnos.session import materialize
 
 log = logging.getLogger("limnos")
 
-# Largest number of (site_id, characteristic) keys sent to every executor for the
-# semi join with the results; beyond it the join shuffles both sides instead.
-MAX_BROADCAST_KEYS = 2_000_000
-
-
 def keep_requested(requested: DataFrame, keys: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Results whose (site_id, characteristic) is among the keys, each record once.
 
-    The keys are bounded by the plan, not the results; when their counted size
-    allows, they are broadcast so the results table is filtered where it is read
-    and is shuffled only once later (by the de-duplication key). Larger key sets
-    fall back to a shuffled semi join, whose busy-site partitions adaptive
-    execution splits.
+    The keys are written first, so Spark knows their size: it broadcasts a small set,
+    and joins a large one by two plain shuffles, which adaptive execution can split
+    at a busy site.
     """
-    keys = broadcast_if_small(keys.select("site_id", "characteristic"), MAX_BROADCAST_KEYS)
+    keys = materialize(keys.select("site_id", "characteristic"), "requested-keys")
     return requested.join(keys, ["site_id", "characteristic"], "left_semi").select(*columns)
 
 
@@ -154,12 +147,11 @@ def reconcile_counts(expected: DataFrame, actual: DataFrame, how: str = "left")
     )
 
 
-def warn_differences(reconciled: DataFrame, show: int = 50) -> int:
+def warn_differences(reconciled: DataFrame) -> int:
     """Log a warning per name whose record counts differ; returns how many differ."""
-    differing = reconciled.where(F.col("status") != "match")
-    rows = differing.orderBy("characteristic").limit(show).collect()
+    rows = reconciled.where(F.col("status") != "match").orderBy("characteristic").collect()  # one row per name
     for r in rows:
         log.warning(
             "%s: expected %s records, fetched %s (%s)", r.characteristic, r.expected_records, r.n_records, r.status
         )
-    return differing.count()
+    return len(rows)

@@ -167,16 +167,41 @@ def inventory_summary(area_inv: DataFrame) -> DataFrame:
     )
 
 
+def inventory_changes(before: DataFrame, now: DataFrame) -> DataFrame:
+    """Sites and expected records per name in two tables of site counts, and what changed.
+
+    Both are reduced to one row per name and site before they meet.
+    """
+    def reduced(counts: DataFrame, suffix: str) -> DataFrame:
+        records = F.coalesce(F.sum("results_count"), F.lit(0)).alias(f"records_{suffix}")
+        return counts.groupBy("characteristic", "site_id").agg(records, F.lit(True).alias(f"in_{suffix}"))
+
+    sites = reduced(before, "before").join(reduced(now, "now"), ["characteristic", "site_id"], "full")
+    return (
+        sites.groupBy("characteristic")
+        .agg(
+            F.count("in_before").alias("sites_before"), F.count("in_now").alias("sites_now"),
+            F.count_if(F.col("in_before").isNull()).alias("sites_added"), F.count_if(F.col("in_now").isNull()).alias("sites_gone"),
+            F.coalesce(F.sum("records_before"), F.lit(0)).cast("long").alias("records_before"),
+            F.coalesce(F.sum("records_now"), F.lit(0)).cast("long").alias("records_now"),
+        )
+        .withColumn("records_diff", F.col("records_now") - F.col("records_before"))
+    )
+
+
 def site_dictionary(area_inv: DataFrame) -> DataFrame:
     """Distinct (site_id, site_type, lon, lat) of the area inventory."""
     return area_inv.select("site_id", "site_type", "lon", "lat").distinct()
 
 
 def site_watersheds(dictionary: DataFrame, watershed_vertices: DataFrame, name: str = "lake_w_state") -> DataFrame:
-    """Each dictionary row with every watershed containing its point (boundary in, holes out); NULL if none."""
+    """Each dictionary row once per watershed feature containing its point; NULL if none.
+
+    Boundaries count as inside, holes as outside. Features of equal name stay apart.
+    """
     hits = spatial.points_in_or_near_polygons(dictionary.select("lon", "lat"), watershed_vertices, 0.0)
     names = watershed_vertices.select("feature_id", name).distinct()
-    located = hits.join(names, "feature_id").select("lon", "lat", name).distinct()
+    located = hits.select("lon", "lat", "feature_id").distinct().join(names, "feature_id").select("lon", "lat", name)
     return dictionary.join(located, ["lon", "lat"], "left").select("site_id", "site_type", "lon", "lat", name)
 
 

@@ -119,6 +119,12 @@ def coverage(enriched: DataFrame) -> DataFrame:
     )
 
 
+def site_year_counts(enriched: DataFrame) -> DataFrame:
+    """Rows per site, parameter and calendar year; an invalid date counts under a NULL year."""
+    year = F.year(F.try_to_date(F.col("start_date"), "yyyy-MM-dd"))
+    return enriched.groupBy("site_id", "parameter", year.alias("year")).agg(F.count(F.lit(1)).alias("n_records"))
+
+
 def ordered_coverage(cov: DataFrame) -> DataFrame:
     """Coverage sorted by observations, largest first (ties by site and name)."""
     return cov.orderBy(F.col("nbr_observations").desc(), F.col("site_id").asc_nulls_last(), F.col("characteristic").asc_nulls_last())

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from limnos import settings
+from limnos.sources.sinks import write_text_file
 
 log = logging.getLogger("limnos")
 
@@ -40,13 +41,13 @@ def validate_characteristics(names: DataFrame, vocab: DataFrame) -> DataFrame:
     )
 
 
-def invalid_characteristics(names: DataFrame, vocab: DataFrame, warn: bool = True, show: int = 20) -> DataFrame:
-    """Configured names missing from the vocabulary; optionally logs a warning naming some of them."""
+def invalid_characteristics(names: DataFrame, vocab: DataFrame, warn: bool = True) -> DataFrame:
+    """Configured names missing from the vocabulary; optionally logs a warning that names them all."""
     invalid = validate_characteristics(names, vocab).where(~F.col("is_valid")).select("characteristic")
     if warn:
-        sample = [r.characteristic for r in invalid.orderBy("characteristic").limit(show).collect()]
-        if sample:
-            log.warning("characteristic names not in the vocabulary: %s", sample)
+        missing = [r.characteristic for r in invalid.orderBy("characteristic").collect()]  # configured names only
+        if missing:
+            log.warning("characteristic names not in the vocabulary: %s", missing)
     return invalid
 
 
@@ -98,11 +99,21 @@ def names_report(similar: DataFrame) -> DataFrame:
     ).orderBy(F.col("parameter").asc_nulls_last(), F.col("section").desc(), F.col("line").asc_nulls_last())
 
 
-def write_names_report(report: DataFrame, path: str) -> None:
-    """One text folder per parameter, with a subfolder per section holding the names."""
-    report.repartition("parameter").sortWithinPartitions("section", "line").write.mode("overwrite").partitionBy(
-        "parameter", "section"
-    ).text(path)
+def write_names_report(report: DataFrame, path: str, parameters: Sequence[str]) -> dict[str, str]:
+    """One text file per parameter: its selected names under a heading, an empty line, and the others.
+
+    An earlier run's file of the same parameter is replaced. The report is as small as
+    the vocabulary. Returns each parameter's file.
+    """
+    lines: dict[tuple[str, str], set[str]] = {}
+    for parameter, section, line in report.collect():
+        lines.setdefault((parameter, section), set()).add(line)
+    files = {}
+    for parameter in parameters:
+        listed, others = (sorted(lines.get((parameter, s), ())) for s in ("selected", "not selected"))
+        files[parameter] = f"{path}/{parameter.replace('/', '_')}.txt"
+        write_text_file(report.sparkSession, files[parameter], ["selected", *listed, "", "not selected", *others])
+    return files
 
 
 __all__ = [

@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from limnos import settings
@@ -54,6 +54,8 @@ class DataPull:
         self.t = Tables(spark, data_dir)
         self.cfg = config or PullSettings()
         self.inventory_table = inventory_table
+        # Set to learn how many duplicated rows were removed, once `cleaned` has been computed.
+        self.removed: Observation | None = None
 
     def _stage(self, name: str, df: DataFrame) -> DataFrame:
         """Inventory-sized stages used several times are written once when materialize is on."""
@@ -162,7 +164,7 @@ class DataPull:
     @cached_property
     def cleaned(self) -> DataFrame:
         if self.cfg.remove_duplicated_rows:
-            return cleaning.remove_duplicates(self.flagged, self.cfg.duplicate_key)
+            return cleaning.remove_duplicates(self.flagged, self.cfg.duplicate_key, self.removed)
         return cleaning.flag_duplicates(self.flagged, self.cfg.duplicate_key)
 
     @cached_property
@@ -186,9 +188,11 @@ def enrich_results(harmonized: DataFrame, category: DataFrame, dictionary: DataF
     site types double it); a site outside the dictionary keeps one row of NULLs.
     """
     kept = cleaning.drop_missing(harmonized)
-    with_category = kept.join(category, "site_id", "left")
+    # Both site tables are joined first and written, so the results pass one plain join
+    # that adaptive execution can split at a busy site.
     entries = dictionary.select("site_id", "site_type", "lake_w_state")
-    out = with_category.join(entries, "site_id", "left")
+    sites = materialize(category.join(entries, "site_id", "full"), "site-details")
+    out = kept.join(sites, "site_id", "left")
     return out.select(*harmonized.columns, "stream_order_category", "site_type", "lake_w_state")
 
 

@@ -9,8 +9,9 @@ so the returned DataFrame no longer carries the job's lineage.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from limnos.operators import (
@@ -28,7 +29,8 @@ from limnos.operators import (
 from limnos.plans.datapull import DataPull, PullSettings, enrich_results, dataset_profile as _profile
 from limnos.session import materialize, work_dir
 from limnos.sources import sinks
-from limnos.sources.tables import Tables
+from limnos.sources.tables import Tables, scan_summary_csv
+from limnos.sources.tables import vocabulary_from_xml as xml_names
 
 
 def _out(spark: SparkSession, name: str, output_dir: str | None) -> str:
@@ -87,12 +89,30 @@ def similar_characteristics(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def names_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rows of the similar-name report, written as one text folder per parameter."""
-    report = vocabulary.names_report(DataPull(spark, data_dir).similar)
-    vocabulary.write_names_report(report, _out(spark, "names-report", output_dir))
+    """Rows of the similar-name report, written as one text file per parameter."""
+    pull = DataPull(spark, data_dir)
+    report = vocabulary.names_report(pull.similar)
+    vocabulary.write_names_report(report, _out(spark, "names-report", output_dir), pull.cfg.parameters)
     return report
 
 
+def names_report_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The similar-name report's text files read back: parameter, line_number and line."""
+    pull = DataPull(spark, data_dir)
+    report = vocabulary.names_report(pull.similar)
+    files = vocabulary.write_names_report(report, _out(spark, "names-report", output_dir), pull.cfg.parameters)
+    parts = [
+        spark.read.text(path, wholetext=True).select(F.lit(parameter).alias("parameter"), F.posexplode(F.split(F.expr("trim(trailing '\n' from value)"), "\n")))
+        for parameter, path in files.items()
+    ]
+    return reduce(DataFrame.union, parts).select("parameter", (F.col("pos") + 1).alias("line_number"), F.col("col").alias("line"))
+
+
+def vocabulary_from_xml(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct valid characteristic names of the landed code-list files."""
+    return xml_names(Tables(spark, data_dir).char_vocab_xml)
+
+
 # ---------------------------------------------------------------- geometry
 
 
@@ -174,6 +194,20 @@ def inventory_summary(spark: SparkSession, data_dir: str, output_dir: str | None
     return _logged(summary, _out(spark, "inventory-summary", output_dir), ["characteristic"])
 
 
+def summary_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The inventory summary written as CSV and read back as the counts a later download should reach."""
+    path = _out(spark, "inventory-summary", output_dir)
+    sinks.write_summary_csv(inventory.inventory_summary(DataPull(spark, data_dir).area_inventory), path, ["characteristic"])
+    return scan_summary_csv(spark, path).withColumnsRenamed({"n_sites": "expected_sites", "n_records": "expected_records"})
+
+
+def inventory_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per name, how the area's sites and expected records changed since the previous inventory."""
+    now = DataPull(spark, data_dir).site_counts
+    before = DataPull(spark, data_dir, inventory_table="wq_inventory_prev").site_counts
+    return inventory.inventory_changes(before, now)
+
+
 def site_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct sites of the area inventory with type and location."""
     return inventory.site_dictionary(DataPull(spark, data_dir).area_inventory)
@@ -357,7 +391,12 @@ def remove_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_results(spark: SparkSession, data_dir: str, remove_duplicated_rows: bool = True) -> DataFrame:
     """Parameters attached, missing and duplicated results flagged, one row per key; removals are logged."""
     pull = DataPull(spark, data_dir, PullSettings(remove_duplicated_rows=remove_duplicated_rows))
-    return pull.cleaned
+    if not remove_duplicated_rows:
+        return pull.cleaned
+    pull.removed = Observation("duplicates")
+    cleaned = materialize(pull.cleaned, "cleaned-results")
+    cleaning.log_removed(pull.removed)
+    return cleaned
 
 
 def _parameter_rows(df: DataFrame, parameter: str) -> DataFrame:
@@ -399,7 +438,10 @@ def custom_parameter_cleaner(spark: SparkSession, data_dir: str) -> DataFrame:
 def harmonized_results(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Harmonized results, written partitioned by parameter; duplicates removed are logged."""
     pull = DataPull(spark, data_dir)
-    return _written(pull.harmonized, _out(spark, "harmonized-results", output_dir), ["parameter"])
+    pull.removed = Observation("duplicates")
+    written = _written(pull.harmonized, _out(spark, "harmonized-results", output_dir), ["parameter"])
+    cleaning.log_removed(pull.removed)
+    return written
 
 
 def drop_missing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -407,6 +449,11 @@ def drop_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.drop_missing(DataPull(spark, data_dir).harmonized)
 
 
+def site_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched records per site, parameter and year, the table behind yearly coverage plots."""
+    return reports.site_year_counts(DataPull(spark, data_dir).enriched)
+
+
 def records_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Harmonized record counts by parameter, name and unit, written as CSV (NULL as NA)."""
     summary = reports.records_summary(DataPull(spark, data_dir).harmonized)

@@ -1,16 +1,12 @@
-"""Session helpers: recommended settings, the shared work folder and size-checked broadcasts."""
+"""Session helpers: recommended settings, the shared work folder and written stages."""
 
 from __future__ import annotations
 
-import logging
 import os
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-log = logging.getLogger("limnos")
 
 # Settings for large runs: adaptive execution re-plans joins from runtime sizes,
 # splits skewed shuffle partitions and coalesces small ones.
@@ -67,35 +63,6 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/limnos/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make sure DataFrame.checkpoint() has a reliable folder to write to."""
-    checkpoint_root(spark)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Hint a broadcast only after counting the rows; larger sides are left to the planner."""
-    n = df.count()
-    if n <= max_rows:
-        return F.broadcast(df)
-    log.info("not broadcasting a side of %d rows (limit %d)", n, max_rows)
-    return df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a source that yields fewer input splits than the session has cores.
-
-    A small file with one row group is read by one task, and every per-row step
-    fused into that stage (parsing, joins, map-side aggregation) would run in
-    that task. Filters and column pruning still reach the scan, because the
-    optimizer pushes them below the repartition. Sources already split across
-    the cluster are returned unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write a stage once as Parquet under the shared checkpoint folder and read it back.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def write_summary_csv(df: DataFrame, path: str, order_by: Sequence[str] | None = None) -> None:
@@ -44,6 +44,14 @@ def write_table_csv(df: DataFrame, path: str, order_by: Sequence[str]) -> None:
     )
 
 
+def write_text_file(spark: SparkSession, path: str, lines: Sequence[str]) -> None:
+    """Write a short report as one UTF-8 text file on any file system that Spark reaches."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    out = target.getFileSystem(spark._jsc.hadoopConfiguration()).create(target, True)
+    out.write(bytearray("".join(f"{line}\n" for line in lines), "utf-8"))
+    out.close()
+
+
 def write_dataset(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write (or overwrite) an exported dataset as Parquet."""
     writer = df.write.mode("overwrite")

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from limnos.session import spread
 
 # Raw result columns in delivery order; the order breaks de-duplication ties.
 RESULT_COLUMNS = (
@@ -62,6 +61,7 @@ TABLE_NAMES = (
     "wq_inventory_prev",
     "param_groups",
     "char_vocab",
+    "char_vocab_xml",
     "watersheds",
     "lakes",
     "flowlines",
@@ -157,9 +157,6 @@ class Tables:
         return df
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name == "wq_results":
-            # The large table feeds per-row parsing; make sure all cores share it.
-            return spread(self._read(name))
         if name in TABLE_NAMES:
             return self._read(name)
         raise AttributeError(name)
@@ -175,6 +172,11 @@ def scan_vocabulary_xml(spark: SparkSession, path: str, row_tag: str = "Code", a
     return df.select(F.col(col).cast("string").alias("characteristic")).dropna()
 
 
+def vocabulary_from_xml(files: DataFrame, attribute: str = "value") -> DataFrame:
+    """Distinct names held in an attribute of the root's child elements, over all landed files' `content`."""
+    return files.select(F.explode(F.xpath("content", F.lit(f"/*/*/@{attribute}"))).alias("characteristic")).distinct()
+
+
 SUMMARY_SCHEMA = T.StructType(
     [
         T.StructField("characteristic", T.StringType()),

@@ -1,8 +1,14 @@
 import datetime
 import math
 
+import duckdb
 import pandas as pd
 
+TABLES = (
+    "wq_results", "wq_sites", "wq_inventory", "wq_inventory_prev", "param_groups",
+    "char_vocab", "watersheds", "lakes", "flowlines",
+)
+
 
 def _norm(v):
     if v is None or v is pd.NA:
@@ -60,3 +66,11 @@ def assert_same_rows(spark_df, duck_pdf):
     if not same_rows(a, b):
         diff = [(x, y) for x, y in zip(a, b) if not same_rows([x], [y])]
         raise AssertionError(f"{len(diff)} rows differ, first: {diff[0]}")
+
+
+def duck_for(folder: str):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from limnos.operators import cleaning, formatting
 from limnos.operators.cleaning import DUPLICATE_FLAG
 from limnos.plans.datapull import DataPull
-from limnos.session import spread
 from limnos.sources.tables import RESULTS_SCHEMA
 
 
@@ -39,13 +38,6 @@ def test_scan_prunes_columns_for_counts(spark, data_root):
     assert "result_comment" not in read_schema and "value" not in read_schema
 
 
-def test_spread_leaves_split_sources_alone(spark):
-    many = spark.range(0, 1000, numPartitions=64)
-    assert spread(many) is many
-    few = spark.range(0, 1000, numPartitions=1)
-    assert spread(few).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-
-
 def test_hot_key_is_deduplicated_whole(spark):
     hot = [("O", "HOT", "2001-01-01", "10:00:00", "MST", "pH", str(7 + i % 50 / 100), None, "Total", "std", None, None,
             None, None, "Water", f"H{i:05d}", "A", None, None, None, None) for i in range(2000)]
