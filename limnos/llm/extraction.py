@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limnos.llm.html_layouts import BOILERPLATE, MAIN, example_page
+from limnos.session import materialize
 
 BLOCK_TAGS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
@@ -198,7 +199,8 @@ def train(spark: SparkSession, pages: int = 1500, trees: int = 20, depth: int =
                 yield pa.record_batch([pa.array(list(node_features(tree))), pa.array(tree.main, pa.float64())], ["features", "label"])
 
     rows = spark.range(0, pages, 1, 8).mapInArrow(elements, "features array<double>, label double")
-    rows = rows.select(array_to_vector("features").alias("features"), "label")
+    # A few ten thousand rows, read again for every level of every tree: written once, in few partitions.
+    rows = materialize(rows.coalesce(2), "page-elements").select(array_to_vector("features").alias("features"), "label")
     return BoostedTrees(GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=1).fit(rows))
 
 
