@@ -16,7 +16,7 @@ from limnos.session import materialize
 
 CAPACITY = 2048
 SALTS = 64
-_TEXTS = 256
+_TEXTS = 1024
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 0, capacity: int = CAPACITY, keep_ids: bool = False) -> DataFrame:
@@ -34,7 +34,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 0, capacity: int
         for batch in batches:
             for i in range(0, batch.num_rows, _TEXTS):
                 part, rows = batch.slice(i, _TEXTS), []
-                for doc, ids in zip(part.column(0).to_pylist(), cache.encode(part.column(1).to_pylist())):
+                for doc, ids in zip(part.column(0).to_pylist(), cache.encode(part.column(1))):
                     ids += end
                     n = len(ids) // 4
                     at = piece = 0

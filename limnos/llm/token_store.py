@@ -26,7 +26,7 @@ from limnos.session import work_dir
 
 SHARD_IDS = 1 << 22
 SAMPLE = 256
-_TEXTS = 256
+_TEXTS = 1024
 
 
 @dataclass
@@ -109,7 +109,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> Non
         for batch in batches:
             for i in range(0, batch.num_rows, _TEXTS):
                 part = batch.slice(i, _TEXTS)
-                for doc, data in zip(part.column(0).to_pylist(), cache.encode(part.column(1).to_pylist())):
+                for doc, data in zip(part.column(0).to_pylist(), cache.encode(part.column(1))):
                     ids.append((data if width == 4 else np.frombuffer(data, "<u4").astype("<u2").tobytes()) + end)
                     doc_ids.append(doc)
                     bounds.append(bounds[-1] + len(ids[-1]) // width)

@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,13 +23,16 @@ def _docs(spark, texts):
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_word_cache_equals_the_tokenizer(name):
+def test_word_cache_equals_the_tokenizer(name, monkeypatch):
+    monkeypatch.setattr("limnos.llm.tokens._MAX_WORDS", 500)  # so that words leave the cache and come back
     r = random.Random(5)
     texts = ["", " ", "a  b", "a   b ", "x \n y", " \t a", "don't <|endoftext|> stop\0 it", "É é  ñ", "a" * 300]
     texts += ["".join(r.choices("ab'1 .\n\té ", k=r.randint(1, 60))) for _ in range(3000)]
+    texts += ["".join(r.choices("aB_½.,\n '\u0301\u3000Σ", k=r.randint(1, 90))) for _ in range(3000)]
     plain = Tokenizer.from_file(tokenizer_path(name))
     plain.encode_special_tokens = True
-    got = WordCache(tokenizer_path(name)).encode(texts)
+    cache = WordCache(tokenizer_path(name))
+    got = [ids for i in range(0, len(texts), 100) for ids in cache.encode(pa.array(texts[i : i + 100], pa.string()))]
     for text, ids in zip(texts, got):
         assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
 
