@@ -12,8 +12,9 @@ from limnos.functions import grid as G
 from limnos.functions.datum import nad27_to_wgs84
 from limnos.operators import spatial
 
-# Datums kept as they are and relabelled WGS84 (NAD83 lies within a metre or two of it).
+# Datums kept as they are and relabelled to the target (NAD83 and WGS84 lie within a metre or two of each other).
 WGS84_LIKE_DATUMS = ("NAD83", "WGS84", "UNKWN", "OTHER")
+TARGET_DATUMS = ("WGS84", "NAD83")
 
 
 def request_filter(
@@ -48,13 +49,15 @@ def attach_datum(inventory: DataFrame, sites: DataFrame) -> DataFrame:
     return inventory.join(datums, "site_id", "left").select(*inventory.columns, "datum")
 
 
-def harmonize_datum(df: DataFrame, keep_null_datum: bool = False) -> DataFrame:
-    """Move site coordinates to WGS84 in one projection, without a shuffle.
+def harmonize_datum(df: DataFrame, keep_null_datum: bool = False, target: str = "WGS84") -> DataFrame:
+    """Move site coordinates to WGS84 or NAD83 in one projection, without a shuffle.
 
-    NAD83, WGS84, UNKWN and OTHER keep their coordinates and become 'WGS84';
-    NAD27 is shifted to WGS84; other labels pass unchanged. Rows without a datum
-    drop, unless ``keep_null_datum`` keeps them as WGS84 with the datum left NULL.
+    NAD83, WGS84, UNKWN and OTHER keep their coordinates and take the target's label;
+    NAD27 is shifted; other labels pass unchanged. Rows without a datum drop, unless
+    ``keep_null_datum`` keeps them as they are with the datum left NULL.
     """
+    if target not in TARGET_DATUMS:
+        raise ValueError(f"target datum must be one of {', '.join(TARGET_DATUMS)}, not {target!r}")
     datum = F.col("datum")
     out = df if keep_null_datum else df.where(datum.isNotNull())
     lon27, lat27 = nad27_to_wgs84(F.col("lon"), F.col("lat"))
@@ -63,7 +66,7 @@ def harmonize_datum(df: DataFrame, keep_null_datum: bool = False) -> DataFrame:
         {
             "lon": F.when(is27, lon27).otherwise(F.col("lon")),
             "lat": F.when(is27, lat27).otherwise(F.col("lat")),
-            "datum": F.when(datum.isin(*WGS84_LIKE_DATUMS) | is27, F.lit("WGS84")).otherwise(datum),
+            "datum": F.when(datum.isin(*WGS84_LIKE_DATUMS) | is27, F.lit(target)).otherwise(datum),
         }
     )
 

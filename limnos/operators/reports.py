@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from limnos import settings
+from limnos.session import materialize
+
+_DAY_MICROS = 86_400_000_000
 
 
 def provider_row_share(area_inv: DataFrame) -> DataFrame:
@@ -168,3 +171,36 @@ def category_summary(enriched: DataFrame) -> DataFrame:
         F.min(day).alias("min_date"),
         F.max(day).alias("max_date"),
     )
+
+
+def landing_lag(results: DataFrame) -> DataFrame:
+    """Per organization, how late its records land: the greatest lag and the one that 99% do not exceed.
+
+    A record's lag runs from the first landing of its site and characteristic, in days
+    with fractions. Rows equal in `result_id` are one record. The 99% value is exact:
+    it is looked for in days, then in the seconds of the day found, then in
+    microseconds, so an organization's records are only ever counted per bin.
+    """
+    series = ["site_id", "characteristic"]
+    records = results.select("result_id", "org_id", *series, F.unix_micros("landed_at").alias("landed")).dropDuplicates(["result_id"])
+    records = materialize(records, "landed-records")
+    first = materialize(records.groupBy(*series).agg(F.min("landed").alias("first")), "first-landings")
+    lags = materialize(records.join(first, series).select("org_id", (F.col("landed") - F.col("first")).alias("lag")), "landing-lags")
+
+    total = lags.groupBy("org_id").agg(F.count(F.lit(1)).alias("n_records"), F.max("lag").alias("longest"))
+    # `left` more records, counted from the bin that starts at `low`, reach the share asked for.
+    total = total.select("*", F.expr("(99 * n_records + 99) div 100").alias("left"), F.lit(0).cast("long").alias("low"))
+    found, width = total, None
+    for finer in (_DAY_MICROS, 1_000_000, 1):
+        inside = lags.join(found.select("org_id", "low"), "org_id")
+        if width:
+            inside = inside.where((F.col("lag") >= F.col("low")) & (F.col("lag") < F.col("low") + width))
+        start = F.col("lag") - F.col("lag") % finer
+        bins = inside.groupBy("org_id", start.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
+        upto = F.sum("n").over(Window.partitionBy("org_id").orderBy("bin"))
+        reached = bins.select("org_id", "bin", "n", upto.alias("upto")).join(found, "org_id").where("upto >= left and upto - n < left")
+        found = reached.select("org_id", "n_records", "longest", F.expr("left - upto + n").alias("left"), F.col("bin").alias("low"))
+        found, width = materialize(found, "settled-lags"), finer
+    return found.select(
+        "org_id", "n_records", (F.col("low") / _DAY_MICROS).alias("settled_lag_days"), (F.col("longest") / _DAY_MICROS).alias("max_lag_days")
+    )

@@ -208,6 +208,11 @@ def inventory_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.inventory_changes(before, now)
 
 
+def sites_in_nad83(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The site table moved to the NAD83 datum."""
+    return inventory.harmonize_datum(Tables(spark, data_dir).wq_sites, target="NAD83")
+
+
 def site_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct sites of the area inventory with type and location."""
     return inventory.site_dictionary(DataPull(spark, data_dir).area_inventory)
@@ -449,6 +454,11 @@ def drop_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.drop_missing(DataPull(spark, data_dir).harmonized)
 
 
+def landing_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per organization, how late its records land, to tell when older data can be taken as complete."""
+    return reports.landing_lag(Tables(spark, data_dir).wq_results)
+
+
 def site_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched records per site, parameter and year, the table behind yearly coverage plots."""
     return reports.site_year_counts(DataPull(spark, data_dir).enriched)

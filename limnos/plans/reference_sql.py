@@ -149,6 +149,10 @@ hd AS (SELECT site_id, org_id, org_name, provider, site_type, characteristic,
 
 HARMONIZE_DATUM_SQL = f"WITH ad AS ({ATTACH_DATUM_SQL}), {_harmonized('ad')} SELECT {_INV_COLUMNS} FROM hd"
 
+_SITES = "(SELECT *, NULL AS characteristic, NULL AS grid_id, NULL AS result_count FROM wq_sites)"
+SITES_IN_NAD83_SQL = f"""WITH {_harmonized(_SITES)}
+SELECT site_id, org_id, org_name, provider, site_type, lon, lat, CASE WHEN datum = 'WGS84' THEN 'NAD83' ELSE datum END AS datum FROM hd"""
+
 MALFORMED_IDS_SQL = r"""SELECT DISTINCT site_id FROM wq_sites
 WHERE regexp_extract(site_id, '[\pL\pM\pN_]+.*\S') <> '' AND site_id <> regexp_extract(site_id, '[\pL\pM\pN_]+.*\S')"""
 
@@ -540,6 +544,12 @@ DISSOLVE_FLOWLINES_SQL = """WITH l AS (SELECT comid, stream_order, feature_id, p
 SELECT comid, stream_order, list(line ORDER BY feature_id, part) AS lines,
        CAST(sum(len(line)) AS BIGINT) AS n_vertices FROM l GROUP BY comid, stream_order"""
 
+LANDING_LAG_SQL = """WITH r AS (SELECT DISTINCT result_id, org_id, site_id, characteristic, epoch_us(landed_at) AS landed FROM wq_results),
+l AS (SELECT org_id, landed - min(landed) OVER (PARTITION BY site_id, characteristic) AS lag FROM r),
+o AS (SELECT org_id, lag, row_number() OVER (PARTITION BY org_id ORDER BY lag) AS place, count(*) OVER (PARTITION BY org_id) AS n FROM l)
+SELECT org_id, count(*) AS n_records, min(lag) FILTER (WHERE 100 * place >= 99 * n) / 86400e6 AS settled_lag_days,
+       max(lag) / 86400e6 AS max_lag_days FROM o GROUP BY org_id"""
+
 EXPORT_DATASETS_SQL = f"""SELECT 'harmonized_results' AS dataset, (SELECT count(*) FROM ({HARMONIZED_RESULTS_SQL})) AS n_rows
 UNION ALL SELECT 'enriched_results', (SELECT count(*) FROM ({ENRICHED_RESULTS_SQL}))
 UNION ALL SELECT 'enriched_inventory', (SELECT count(*) FROM ({ENRICHED_INVENTORY_SQL}))"""

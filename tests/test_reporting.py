@@ -2,6 +2,7 @@
 
 import logging
 
+import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
@@ -75,3 +76,17 @@ def test_site_year_counts_keep_invalid_dates(spark):
     df = spark.createDataFrame([("s", "pH", "2001-02-03"), ("s", "pH", "2001-12-31"), ("s", "pH", "2001-02-30"), ("s", None, None)], "site_id string, parameter string, start_date string")
     rows = {tuple(r) for r in reports.site_year_counts(df).collect()}
     assert rows == {("s", "pH", 2001, 2), ("s", "pH", None, 1), ("s", None, None, 1)}
+
+
+def test_landing_lag_finds_the_lag_that_99_percent_do_not_exceed(spark):
+    late = {98: 30, 99: 60}
+    rows = spark.createDataFrame([(str(i), "org", "site", "pH", late.get(i, 0)) for i in range(100)], "result_id string, org_id string, site_id string, characteristic string, days int")
+    rows = rows.withColumn("landed_at", F.timestamp_seconds(F.col("days") * 86400 + 5))
+    assert [tuple(r) for r in reports.landing_lag(rows.union(rows)).collect()] == [("org", 100, 30.0, 60.0)]
+    assert reports.landing_lag(rows.limit(0)).count() == 0
+
+
+def test_other_target_datums_are_refused(spark):
+    sites = spark.createDataFrame([("a", 1.0, 2.0, "NAD83")], "site_id string, lon double, lat double, datum string")
+    with pytest.raises(ValueError, match="NAD27"):
+        inventory.harmonize_datum(sites, target="NAD27")
