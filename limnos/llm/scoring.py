@@ -71,28 +71,51 @@ class Vocabulary:
         return np.where(self.singles[at] == h, at, self.tails[tail])
 
 
-def _log_probabilities(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    scores = weights[features[:, 0]]
+def _scores(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Every class's summed weights, less the largest, so their exponentials stay in range."""
+    scores = weights.take(features[:, 0], 0)
     for j in range(1, features.shape[1]):
-        scores = scores + weights[features[:, j]]
+        scores += weights.take(features[:, j], 0)
     scores -= scores.max(1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(1, keepdims=True))
+    return scores
+
+
+def _log_probabilities(weights: np.ndarray, features: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Natural log probability of each token's own class."""
+    scores = _scores(weights, features)
+    own = scores[np.arange(len(target)), target]
+    return own - np.log(np.exp(scores, out=scores).sum(1))
+
+
+def _sum_runs(values: np.ndarray, order: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Sums of the runs of `values[order]` that start at `first`; runs of one or two rows, the most, are only copied or added."""
+    size = np.diff(np.append(first, len(order)))
+    sums = values.take(order[first], 0)
+    two, more = np.flatnonzero(size == 2), np.flatnonzero(size > 2)
+    sums[two] += values.take(order[first[two] + 1], 0)
+    if len(more):
+        rows = values.take(order[np.repeat(size > 2, size)], 0)
+        starts = np.cumsum(size[more]) - size[more]
+        # Two neighbouring floats are added at once as the parts of a complex number.
+        sums[more] = np.add.reduceat(rows.view(np.complex64), starts, axis=0).view(np.float32)
+    return sums
 
 
 def _descend(weights: np.ndarray, memory: np.ndarray, features: np.ndarray, target: np.ndarray, rate: float) -> None:
     """One gradient update on a batch, with steps scaled by each feature's past gradients."""
-    error = np.exp(_log_probabilities(weights, features))
+    error = _scores(weights, features)
+    np.exp(error, out=error)
+    error /= error.sum(1, keepdims=True)
     error[np.arange(len(target)), target] -= 1
     for j in range(features.shape[1]):
         column = features[:, j].astype(np.uint16)  # short keys are sorted in linear time
         order = np.argsort(column, kind="stable")
         ordered = column[order]
         first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
-        rows = ordered[first]
-        # Two neighbouring floats are added at once as the parts of a complex number.
-        gradient = np.add.reduceat(error.take(order, 0).view(np.complex64), first, axis=0).view(np.float32)
-        memory[rows] += (gradient**2).mean(1)
-        weights[rows] -= gradient * (rate / np.sqrt(memory[rows] + 1))[:, None]
+        rows, gradient = ordered[first], _sum_runs(error, order, first)
+        memory[rows] += np.einsum("ij,ij->i", gradient, gradient) / gradient.shape[1]
+        gradient *= (rate / np.sqrt(memory[rows] + 1))[:, None]
+        weights[rows] -= gradient
 
 
 def count_words(training: DataFrame) -> DataFrame:
@@ -213,8 +236,8 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
                 features, target = _context(h, number), known.classes(h, tail)
                 logs = -known.log_sizes[target]
                 for i in range(0, len(h), _BATCH):
-                    part = _log_probabilities(weights, features[i : i + _BATCH])
-                    logs[i : i + _BATCH] += part[np.arange(len(part)), target[i : i + _BATCH]] / np.log(10)
+                    own = _log_probabilities(weights, features[i : i + _BATCH], target[i : i + _BATCH])
+                    logs[i : i + _BATCH] += own / np.log(10)
                 at = np.minimum(np.searchsorted(known.hashes, h), max(0, len(known.hashes) - 1))
                 found = known.hashes[at] == h if len(known.hashes) else np.zeros(len(h), bool)
                 counts = np.where(found, known.counts[at], 0) if len(known.hashes) else np.zeros(len(h))
