@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from limnos import settings
 from limnos.functions.numeric import parse_number
 from limnos.functions.text import null_blanks
+from limnos.sources.tables import PORTAL_RESULT_NAMES, RESULT_COLUMNS, rename_columns
 
 # Identity columns that lead every formatted table, in this order.
 LEADING_COLUMNS = ("org_id", "site_id", "start_date", "start_time", "time_zone", "characteristic")
@@ -103,3 +104,19 @@ def union_chunks(chunks: Sequence[DataFrame]) -> DataFrame:
     for chunk in chunks[1:]:
         out = out.unionByName(chunk, allowMissingColumns=True)
     return out
+
+
+def append_results(chunks: Sequence[DataFrame]) -> DataFrame:
+    """Result chunks under portal or library names, whose columns, types and column order may differ, as one raw table.
+
+    Every field becomes text as delivered, but for the landing time. A column that a
+    chunk lacks is NULL in its rows.
+    """
+    def text(chunk: DataFrame) -> DataFrame:
+        renamed = rename_columns(chunk, PORTAL_RESULT_NAMES, strict=False)
+        kinds = {c: "timestamp" if c == "landed_at" else "string" for c in RESULT_COLUMNS}
+        return renamed.select(*[
+            (F.col(c) if c in renamed.columns else F.lit(None)).cast(kind).alias(c) for c, kind in kinds.items()
+        ])
+
+    return union_chunks([text(chunk) for chunk in chunks])

@@ -139,6 +139,35 @@ def build_inventory(
     )
 
 
+def buffered_inventory(
+    results: DataFrame,
+    sites: DataFrame,
+    selected: DataFrame,
+    area_vertices: DataFrame,
+    buffer_m: float = 5000.0,
+    media: Sequence[str] = settings.SAMPLE_MEDIA,
+    site_types: Sequence[str] = settings.SITE_TYPES,
+    start_date: str = settings.START_DATE,
+    end_date: str = settings.END_DATE,
+    cell: tuple[float, float] = settings.GRID_CELL,
+) -> DataFrame:
+    """Landed records per site, provider and name for sites in the area or within buffer_m of it.
+
+    The cell is that of the stored coordinates; the point returned and tested is the
+    WGS84 one. Sites without a datum or coordinates drop. Records are counted before
+    the join, so a busy site arrives there as one row per name.
+    """
+    filtered = request_filter(results, None, media, None, start_date, end_date)
+    filtered = filtered.join(selected.select("characteristic").distinct(), "characteristic", "left_semi")
+    counts = filtered.groupBy("site_id", "characteristic").agg(F.count(F.lit(1)).alias("result_count"))
+    typed = sites.where(F.col("site_type").isin(*site_types) & F.col("lon").isNotNull() & F.col("lat").isNotNull())
+    typed = typed.dropDuplicates(["site_id", "provider"]).withColumn("grid_id", G.cell_id(F.col("lon"), F.col("lat"), *cell))
+    located = sites_in_area(harmonize_datum(typed), area_vertices, buffer_m)
+    return located.join(counts, "site_id").select(
+        "site_id", "org_id", "org_name", "provider", "site_type", "characteristic", "lon", "lat", "grid_id", "result_count", "datum"
+    )
+
+
 def sites_in_box(sites: DataFrame, box: tuple[float, float, float, float] = (-122.0, 35.0, -108.0, 45.0)) -> DataFrame:
     """Site rows whose stored coordinates lie in the box (bounds inclusive)."""
     xmin, ymin, xmax, ymax = box

@@ -257,8 +257,36 @@ def _segment_hits_box(x1: Column, y1: Column, x2: Column, y2: Column, xmin, ymin
     return F.greatest(F.lit(0.0), tx_lo, ty_lo) <= F.least(F.lit(1.0), tx_hi, ty_hi)
 
 
-def cells_in_area(vertices: DataFrame, cell: tuple[float, float] = settings.GRID_CELL) -> DataFrame:
-    """Grid cells whose closed box meets any polygon part (holes excluded from the polygon).
+def _cells_near_edges(edges: DataFrame, buffer_m: float, cell: tuple[float, float]) -> DataFrame:
+    """(_col, _row) of cells whose outline comes within buffer_m of an edge without crossing it.
+
+    Two arcs that do not cross are nearest at an end of one of them, so it is enough to
+    measure polygon vertices against cell sides and cell corners against polygon edges.
+    """
+    width, height = cell
+    nx, ny = G.grid_shape(width, height)
+    pad = S.metres_to_degrees(buffer_m, settings.EARTH_RADIUS_M)
+    pad_lon = F.lit(pad) / F.cos(F.radians(F.least(F.abs("lat1") + pad, F.lit(89.0))))
+    # Every vertex starts an edge. An edge longer than a cell is covered by the cells along it.
+    cols = F.sequence(F.floor((F.least("lon1", "lon2") - pad_lon + 180.0) / width), F.floor((F.greatest("lon1", "lon2") + pad_lon + 180.0) / width))
+    rows = F.sequence(F.floor((F.least("lat1", "lat2") - pad + 90.0) / height), F.floor((F.greatest("lat1", "lat2") + pad + 90.0) / height))
+    cells = edges.select(F.explode(cols).alias("_col"), rows.alias("_rows")).select("_col", F.explode("_rows").alias("_row"))
+    cells = cells.where(F.col("_col").between(0, nx - 1) & F.col("_row").between(0, ny - 1)).distinct()
+    west, south = F.col("_col") * width - 180.0, F.col("_row") * height - 90.0
+    corners = [(west, south), (west + width, south), (west + width, south + height), (west, south + height)]
+    sides = F.array(*[
+        F.struct(a[0].alias("lon1"), a[1].alias("lat1"), b[0].alias("lon2"), b[1].alias("lat2")) for a, b in zip(corners, corners[1:] + corners[:1])
+    ])
+    outline = cells.select("_col", "_row", F.inline(sides))
+    vertices = edges.select(F.col("lon1").alias("lon"), F.col("lat1").alias("lat"))
+    by_side = points_near_edges(vertices, outline, buffer_m, ("_col", "_row")).select("_col", "_row")
+    starts = outline.select("_col", "_row", F.col("lon1").alias("lon"), F.col("lat1").alias("lat"))
+    near = points_near_edges(starts, edges, buffer_m).select("lon", "lat").distinct()
+    return by_side.union(starts.join(near, ["lon", "lat"], "left_semi").select("_col", "_row"))
+
+
+def cells_in_area(vertices: DataFrame, cell: tuple[float, float] = settings.GRID_CELL, buffer_m: float = 0.0) -> DataFrame:
+    """Grid cells whose closed box meets any polygon part (holes excluded from the polygon) or lies within buffer_m of one.
 
     A cell meets a polygon when the polygon boundary passes through it, or when
     the whole cell lies inside; a cell the boundary misses is inside exactly when
@@ -302,7 +330,10 @@ def cells_in_area(vertices: DataFrame, cell: tuple[float, float] = settings.GRID
     inside = points_in_polygons(centres.select("lon", "lat"), edges).select("lon", "lat").distinct()
     inner = centres.join(inside, ["lon", "lat"], "left_semi").select("_col", "_row")
 
-    cells = touched.unionByName(inner).distinct()
+    cells = touched.unionByName(inner)
+    if buffer_m > 0:
+        cells = cells.unionByName(_cells_near_edges(edges, buffer_m, cell))
+    cells = cells.distinct()
     return cells.select(*[e.alias(n) for n, e in _cell_bounds(F.col("_col"), F.col("_row"), width, height, nx).items()])
 
 

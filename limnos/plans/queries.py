@@ -188,6 +188,19 @@ def build_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.build_inventory(pull.t.wq_results, pull.t.wq_sites, pull.requests)
 
 
+def buffered_inventory(spark: SparkSession, data_dir: str, buffer_m: float = 5000.0, output_dir: str | None = None) -> DataFrame:
+    """Landed records of sites in the area or within buffer_m of it; the cells to request are written beside them."""
+    pull, out = DataPull(spark, data_dir), _out(spark, "buffered-inventory", output_dir)
+    _written(spatial.cells_in_area(pull.area, buffer_m=buffer_m), f"{out}/cells")
+    found = inventory.buffered_inventory(pull.t.wq_results, pull.t.wq_sites, pull.selected, pull.area, buffer_m)
+    return _written(found, f"{out}/inventory")
+
+
+def appended_chunks(chunks: Sequence[DataFrame], output_dir: str) -> DataFrame:
+    """Separately delivered result chunks as one written raw table of text fields."""
+    return _written(formatting.append_results(chunks), output_dir)
+
+
 def inventory_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rows and summed counts per name of the area inventory, also written as CSV."""
     summary = inventory.inventory_summary(DataPull(spark, data_dir).area_inventory)

@@ -286,6 +286,18 @@ pts AS (SELECT DISTINCT lon, lat FROM hd WHERE lon IS NOT NULL AND lat IS NOT NU
 hit AS (SELECT DISTINCT lon, lat FROM {_in_or_near('pts', 'watersheds', 0.0)})
 SELECT {_INV_COLUMNS} FROM hd WHERE (lon, lat) IN (SELECT (lon, lat) FROM hit)"""
 
+_CELL_SITES = """(SELECT DISTINCT *, NULL AS characteristic, NULL AS result_count,
+    CAST(CAST(least(greatest(floor((lat + 90) / 2), 0), 89) * 180 + least(greatest(floor((lon + 180) / 2), 0), 179) + 1 AS BIGINT) AS VARCHAR) AS grid_id
+  FROM wq_sites)"""
+BUFFERED_INVENTORY_SQL = f"""WITH {_harmonized(_CELL_SITES)},
+pts AS (SELECT DISTINCT lon, lat FROM hd WHERE lon IS NOT NULL AND lat IS NOT NULL),
+hit AS (SELECT DISTINCT lon, lat FROM {_in_or_near('pts', 'watersheds', 5000.0)}),
+r AS (SELECT site_id, characteristic, count(*) AS n FROM wq_results
+      WHERE media IN ({_MEDIA}) AND start_date BETWEEN '{settings.START_DATE}' AND '{settings.END_DATE}'
+        AND characteristic IN ({SELECT_CHARACTERISTICS_SQL}) GROUP BY ALL)
+SELECT site_id, org_id, org_name, provider, site_type, r.characteristic, lon, lat, grid_id, r.n AS result_count, datum
+FROM hd JOIN r USING (site_id) WHERE site_type IN ({_SITE_TYPES}) AND (lon, lat) IN (SELECT (lon, lat) FROM hit)"""
+
 _MALFORMED = r"(regexp_extract({c}, '[\pL\pM\pN_]+.*\S') <> '' AND {c} <> regexp_extract({c}, '[\pL\pM\pN_]+.*\S'))"
 
 WELL_FORMED_SITES_SQL = f"SELECT * FROM ({SITE_COUNTS_SQL}) WHERE NOT {_MALFORMED.format(c='site_id')}"

@@ -103,3 +103,12 @@ def test_table_cleaner_runs_on_its_rows_only(spark):
 
     out = units.clean_by_parameter(df, {"pH": double_ph}).orderBy("result_id").collect()
     assert [r.value for r in out] == [4.0, 4.0, 2.0]
+
+
+def test_chunks_of_other_columns_and_types_append_as_text(spark):
+    one = spark.sql("select '7.50' as ResultMeasureValue, 'S1' as MonitoringLocationIdentifier, date'2020-01-02' as ActivityStartDate")
+    two = spark.sql("select '' as value, '1 Jan' as start_date, timestamp'2024-07-01 00:00:01' as landed_at, 'x' as `ActivityStartTime.Time`")
+    rows = {r.start_date: r for r in formatting.append_results([one, one, two]).collect()}
+    assert (rows["2020-01-02"].value, rows["2020-01-02"].site_id, rows["2020-01-02"].landed_at) == ("7.50", "S1", None)
+    assert (rows["1 Jan"].value, rows["1 Jan"].site_id, rows["1 Jan"].start_time) == ("", None, "x")
+    assert formatting.append_results([one, one, two]).count() == 3

@@ -104,3 +104,13 @@ def test_cells_in_area_small_square(spark):
     want = {row * 180 + col + 1 for col in range(27, 32) for row in range(62, 67)}
     assert got == want
     assert spatial.cells_in_area(big).where(F.col("xmin") >= F.col("xmax")).count() == 0
+
+
+def test_cells_within_a_distance_of_the_area(spark):
+    # A square one hundredth of a degree (about 850 m) west of the cell border at -112, and as far (1.1 km) below the one at 40.
+    square = spark.createDataFrame(_square(1, -112.1, 39.9, 0.09), VERTS)
+    corners = lambda metres: {(r.xmin, r.ymin) for r in spatial.cells_in_area(square, buffer_m=metres).collect()}
+    assert corners(0) == corners(500) == {(-114.0, 38.0)}
+    assert corners(1000) == {(-114.0, 38.0), (-112.0, 38.0)}
+    assert corners(1300) == {(-114.0, 38.0), (-112.0, 38.0), (-114.0, 40.0)}
+    assert corners(5000) == {(-114.0, 38.0), (-112.0, 38.0), (-114.0, 40.0), (-112.0, 40.0)}
