@@ -21,6 +21,8 @@ SYMBOLS = b"#*$%&|<>"
 #: Ratios accepted in classes with fewer than MIN_CLASS texts.
 WIDE_BAND = (0.5, 6.0)
 MIN_CLASS = 100
+#: The least spread of a band, as a share of its median: texts of one template hardly differ in their ratios.
+MIN_SPREAD = 0.015
 
 _FIELDS = {
     "n_words": pa.int64(), "word_chars": pa.int64(), "n_symbols": pa.int64(), "n_dup_lines": pa.int64(), "n_repeat_words": pa.int64(),
@@ -81,7 +83,7 @@ def _band(ratio: str) -> list[Column]:
     """
     q = F.percentile_approx(ratio, [0.05, 0.5], 1000)
     enough = F.count(ratio) >= MIN_CLASS
-    spread = q[1] - q[0]
+    spread = F.greatest(q[1] - q[0], MIN_SPREAD * q[1])
     return [
         F.when(enough, q[1] - 4 * spread).otherwise(WIDE_BAND[0]).alias("low"),
         F.when(enough, q[1] + 3 * spread).otherwise(WIDE_BAND[1]).alias("high"),
@@ -94,12 +96,16 @@ def judge(docs: DataFrame, max_odd_chunks: float = 0.25) -> DataFrame:
     `base_failed`: fewer than 50 words, or more than half of the words in repeated 3-word
     windows. `kept`: not failed, a compression ratio within the band of the text's length
     class (half octaves of bytes), and at most `max_odd_chunks` of its full CHUNK-byte
-    pieces outside the band of all such pieces. Empty and NULL texts fail.
+    pieces outside the band of all such pieces. Copies of a text count once in the bands,
+    so that no text sets what is usual by its number. Empty and NULL texts fail.
     """
-    measured = materialize(docs.select("doc_id", measures(F.col("text")).alias("m")).select("doc_id", "m.*"), "text-measures")
+    text_hash = F.xxhash64(F.coalesce(F.col("text").cast("binary"), F.lit(b""))).alias("text_hash")
+    measured = docs.select("doc_id", text_hash, measures(F.col("text")).alias("m")).select("doc_id", "text_hash", "m.*")
+    measured = materialize(measured, "text-measures")
     size = F.floor(2 * F.log2(F.greatest("n_bytes", F.lit(1)))).cast("int")
-    bands = measured.groupBy(size.alias("size")).agg(*_band("ratio"))  # a row per half octave
-    chunk_band = F.broadcast(measured.select(F.explode("chunk_ratios").alias("r")).agg(*_band("r")).toDF("chunk_low", "chunk_high"))
+    distinct = materialize(measured.select("text_hash", "n_bytes", "ratio", "chunk_ratios").dropDuplicates(["text_hash"]), "distinct-measures")
+    bands = distinct.groupBy(size.alias("size")).agg(*_band("ratio"))  # a row per half octave
+    chunk_band = F.broadcast(distinct.select(F.explode("chunk_ratios").alias("r")).agg(*_band("r")).toDF("chunk_low", "chunk_high"))
     odd = F.size(F.filter("chunk_ratios", lambda r: ~r.between(F.col("chunk_low"), F.col("chunk_high"))))
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     fits = F.col("ratio").between(F.col("low"), F.col("high")) & (odd <= max_odd_chunks * F.size("chunk_ratios"))

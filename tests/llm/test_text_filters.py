@@ -68,6 +68,14 @@ def test_rules_count_like_a_plain_loop_and_reject_repetition(spark):
     assert rules.judge(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("n_words", [240, 1000])
+def test_copies_do_not_set_the_compression_bands(spark, n_words):
+    noise = _words(999, n_words, "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")
+    rows = [(i, _words(i, n_words)) for i in range(120)] + [(1000 + i, noise) for i in range(200)]
+    verdict = {r.doc_id: r.kept for r in rules.judge(_odd(spark, rows)).collect()}
+    assert all(verdict[i] for i in range(120)) and not any(verdict[1000 + i] for i in range(200))
+
+
 def test_repeated_passages_keep_their_first_copy(spark):
     docs = _odd(spark, [(1, "a\nb\nc\nd"), (2, "x\n b\n\nc\nd\ny"), (3, "a\nb\nc\nd"), (4, "a\nb"), (5, "p\nq\nr\np\nq\nr")])
     rows = lines.remove_repeated_lines(docs).collect()
