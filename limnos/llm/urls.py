@@ -55,12 +55,13 @@ def path_templates(paths: DataFrame, depth: int = 6, min_labelled: int = 5, z: f
     """Template and smoothed blocked share of every distinct (host, path).
 
     `paths` has host, path, labelled and blocked counts. The tree grows one segment at a
-    time. A branch keeps its own segment only if its blocked share differs from that of
-    all its parent's pages by more than `z` standard errors; branches that do not differ
-    are merged under `*`, and so are segments too variable to gather `min_labelled`
-    labels each. Segments beyond `depth` do not split templates further. A template's
-    share is drawn towards its host's, and that towards one half, as a host without
-    labels speaks neither way.
+    time. A branch with `min_labelled` labels keeps its own segment if its blocked share
+    differs from that of all its parent's pages by more than `z` standard errors; those
+    that do not differ are merged under `+`. Segments too variable to gather as many
+    labels are merged under `*`. A branch of `min_labelled` paths without any label is no
+    such segment and stays by itself, as its neighbours' labels do not speak for it.
+    Segments beyond `depth` do not split templates further. A template's share is drawn
+    towards its host's, and that towards one half; without labels it is one half.
     """
     sums = [F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")]
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
@@ -68,20 +69,24 @@ def path_templates(paths: DataFrame, depth: int = 6, min_labelled: int = 5, z: f
     for level in range(depth):
         segment = F.get("segments", F.lit(level))
         below = tree.where(segment.isNotNull())
-        judged = below.where("labelled > 0")
-        parents = judged.groupBy("host", "template").agg(F.sum("labelled").alias("all"), (F.sum("blocked") / F.sum("labelled")).alias("share"))
-        children = judged.groupBy("host", "template", segment.alias("segment")).agg(*sums).where(F.col("labelled") >= min_labelled)
+        parents = below.where("labelled > 0").groupBy("host", "template")
+        parents = parents.agg(F.sum("labelled").alias("all"), (F.sum("blocked") / F.sum("labelled")).alias("share"))
+        children = below.groupBy("host", "template", segment.alias("segment")).agg(*sums, F.count("*").alias("paths"))
+        silent = (F.col("labelled") == 0) & (F.col("paths") >= min_labelled)
         error = F.sqrt(F.greatest(F.col("share") * (1 - F.col("share")), 1 / F.col("all")) / F.col("labelled"))
-        own = children.join(parents, ["host", "template"]).where(F.abs(F.col("blocked") / F.col("labelled") - F.col("share")) > z * error)
-        own = materialize(own.select("host", "template", "segment", F.lit(True).alias("own")), "url-branches")
-        step = F.when(F.col("segment").isNull(), "").when(F.col("own"), F.concat(F.lit("/"), "segment")).otherwise("/*")
-        joined = tree.withColumn("segment", segment).join(own, ["host", "template", "segment"], "left")
+        differs = F.abs(F.col("blocked") / F.col("labelled") - F.col("share")) > z * error
+        branches = children.where((F.col("labelled") >= min_labelled) | silent).join(parents, ["host", "template"])
+        name = F.when(silent | differs, F.col("segment")).otherwise("+")
+        branches = materialize(branches.select("host", "template", "segment", name.alias("name")), "url-branches")
+        step = F.when(F.col("segment").isNull(), "").otherwise(F.concat(F.lit("/"), F.coalesce("name", F.lit("*"))))
+        joined = tree.withColumn("segment", segment).join(branches, ["host", "template", "segment"], "left")
         tree = materialize(joined.select(*paths.columns, "segments", F.concat("template", step).alias("template")), "url-paths")
 
     hosts = tree.groupBy("host").agg(*sums)
     hosts = materialize(hosts.select("host", _share(F.col("blocked"), F.col("labelled"), F.lit(0.5), strength).alias("prior")), "url-hosts")
     shares = tree.groupBy("host", "template").agg(*sums).join(hosts, "host")
-    shares = materialize(shares.select("host", "template", _share(F.col("blocked"), F.col("labelled"), F.col("prior"), strength).alias("blocked_share")), "url-templates")
+    share = F.when(F.col("labelled") > 0, _share(F.col("blocked"), F.col("labelled"), F.col("prior"), strength)).otherwise(0.5)
+    shares = materialize(shares.select("host", "template", share.alias("blocked_share")), "url-templates")
     return tree.join(shares, ["host", "template"]).select("host", "path", "template", "blocked_share")
 
 

@@ -133,6 +133,12 @@ def test_url_rules_and_templates(spark):
     assert urls.judge_urls(pages.limit(0)).count() == 0
 
 
+def test_labels_of_one_branch_do_not_block_its_neighbours(spark):
+    rows = [f"https://shop.example.com/{tongue}/{i}" for tongue, n in (("de", 40), ("en", 30), ("es", 2)) for i in range(n)]
+    out = urls.judge_urls(spark.createDataFrame(list(enumerate(rows)), "page_id long, url string")).collect()
+    assert {(r.path[:4], r.verdict) for r in out} == {("/de/", "block"), ("/en/", "allow"), ("/es/", "allow")}
+
+
 def test_scores_hold_exact_counts_and_beat_them_on_unseen_texts(spark, monkeypatch):
     monkeypatch.setattr(scoring, "MAX_KNOWN", 5)
     r, tongues = random.Random(4), [[f"{a}{b}{c}{end}" for a in "bdk" for b in "aeiou" for c in "lnr"] for end in ("on", "ig", "us")]
