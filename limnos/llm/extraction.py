@@ -23,6 +23,8 @@ BLOCK_TAGS = frozenset(
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never shown as text of the page.
 SILENT_TAGS = frozenset("button head iframe noscript object script select style svg template textarea title".split())
+#: Elements that may stand in the head; any other, or text, ends a head without an end tag.
+HEAD_TAGS = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
 #: An opening tag on the left ends an open element on the right.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _OPEN_TAG_AT_END = re.compile(r"<[a-zA-Z/!][^<>]*\Z")
@@ -50,7 +52,15 @@ class _Tree(HTMLParser):
         del self.stack[depth:]
         self.texts.append((self.stack[-1][1], "", False))
 
+    def _end_head(self) -> None:
+        for depth, (tag, _) in enumerate(self.stack):
+            if tag == "head":
+                self._pop(depth)
+                return
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or self.stack[-1][0] == "head" and tag not in HEAD_TAGS:
+            self._end_head()
         if tag in VOID_TAGS:
             self.texts.append((self.stack[-1][1], "" if tag == "hr" else " ", False))
             return
@@ -92,6 +102,8 @@ class _Tree(HTMLParser):
         self.handle_starttag(tag, attrs)
 
     def handle_data(self, data: str) -> None:
+        if self.stack[-1][0] == "head" and data.strip():
+            self._end_head()
         if not self.silent:
             self.texts.append((self.stack[-1][1], data, self.links > 0))
 

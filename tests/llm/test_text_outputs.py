@@ -111,6 +111,12 @@ def test_main_text_of_a_page(spark):
     assert text[2] == text[3] == "" and len(rows) == 5 and rows[0].n_chars == len(text[1])
 
 
+@pytest.mark.parametrize("start", ["<body><p>", "<p>", "<span>", "", "</head><body>", "<noscript><p>off</p></noscript><body>"])
+def test_a_head_without_end_tag_ends_where_the_page_starts(start):
+    tree = extraction._Tree(f"<html><head><meta charset=utf-8>\n<title>t</title>\n{start}First words<p>More words")
+    assert extraction.main_text(tree, np.ones(len(tree.tags), bool)) == "First words\n\nMore words"
+
+
 def test_choice_never_keeps_below_a_dropped_element():
     r = np.random.default_rng(2)
     parents = [-1, *(int(r.integers(0, i)) for i in range(1, 60))]
