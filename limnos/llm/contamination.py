@@ -2,7 +2,8 @@
 
 Texts are brought to templates: every number, name and unit becomes a placeholder of
 its type. Windows of templates are joined by hash, and a match counts only if the
-values behind the placeholders correspond one to one.
+values behind the placeholders correspond. A capitalised word that begins a sentence may
+be a name or not, so every text is compared both ways.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limnos.llm.words import blocks, hash_words, mix
@@ -46,8 +47,12 @@ def _unit_hashes() -> np.ndarray:
 _UNIT_HASHES = _unit_hashes()
 
 
-def _templates(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Per token of a block: template hash, value hash, whether it is a placeholder, text number."""
+def _templates(texts: list[bytes]) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
+    """Template hashes and placeholder values (0 for other words) of a block's tokens, and their text numbers.
+
+    They come twice: with the capitalised words that begin a sentence as plain words, and
+    as names. Values of numbers and units are odd, those of names even.
+    """
     data = np.frombuffer(b"\n" + b"\n".join(texts) + b"\n", np.uint8)
     digit = _DIGIT[data]
     word = _WORD[data]
@@ -60,15 +65,19 @@ def _templates(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     opens = np.diff(stops[starts], prepend=0) > 0  # a sentence ends between this word and the one before
     accented = (data[starts] == 0xC3) & (data[starts + 1] >= 0x80) & (data[starts + 1] <= 0x9E)
     number = digit[starts]
-    name = ~number & ~opens & (_UPPER[data[starts]] | accented)
+    capital = ~number & (_UPPER[data[starts]] | accented)
     unit = ~number & np.isin(value, _UNIT_HASHES) & np.concatenate([[False], number[:-1]])
-    token = np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], value)
+    slot = value & ~np.uint64(1) | (number | unit)
+    readings = []
+    for name in (capital & ~opens, capital):
+        token = np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], value)
+        readings.append((token, np.where(number | name | unit, slot, np.uint64(0))))
     bounds = np.cumsum([len(t) + 1 for t in texts])
-    return token, value, number | name | unit, np.searchsorted(bounds, starts, side="right")
+    return readings, np.searchsorted(bounds, starts, side="right")
 
 
 def template_windows(table: DataFrame, id_column: str, wanted: np.ndarray | None = None) -> DataFrame:
-    """(id, at, key, slots) per window of WINDOW template tokens; slots are the hashed placeholder values.
+    """(id, at, reading, key, slots) per window of WINDOW template tokens; slots are the placeholder values as `_templates` gives them.
 
     With `wanted`, a table of FILTER_SIZE flags, only windows whose key may be wanted are returned.
     """
@@ -77,37 +86,45 @@ def template_windows(table: DataFrame, id_column: str, wanted: np.ndarray | None
         for batch in batches:
             ids, texts = batch.column("id"), batch.column("text").to_pylist()
             for a, b in blocks(texts):
-                token, value, slot, text = _templates(texts[a:b])
-                n = len(token) - WINDOW + 1
+                readings, text = _templates(texts[a:b])
+                n = len(text) - WINDOW + 1
                 if n <= 0:
                     continue
-                key = np.zeros(n, np.uint64)
-                for i in range(WINDOW):
-                    key += token[i : i + n] * _WEIGHTS[i]
-                key = mix(key)
-                keep = text[:n] == text[WINDOW - 1 :]
-                if wanted is not None:
-                    keep &= wanted[(key >> np.uint64(40)).astype(np.int64)]
-                at = np.flatnonzero(keep)
-                first = np.searchsorted(text, text[at])
-                slots = [value[i : i + WINDOW][slot[i : i + WINDOW]].view(np.int64) for i in at]
-                yield pa.record_batch(
-                    [
-                        ids.take(pa.array(text[at] + a)), pa.array((at - first).astype(np.int32)),
-                        pa.array(key[at].view(np.int64)), pa.array(slots, pa.list_(pa.int64())),
-                    ],
-                    ["id", "at", "key", "slots"],
-                )
+                whole = text[:n] == text[WINDOW - 1 :]
+                for reading, (token, slot) in enumerate(readings):
+                    key = np.zeros(n, np.uint64)
+                    for i in range(WINDOW):
+                        key += token[i : i + n] * _WEIGHTS[i]
+                    key = mix(key)
+                    at = np.flatnonzero(whole if wanted is None else whole & wanted[(key >> np.uint64(40)).astype(np.int64)])
+                    first = np.searchsorted(text, text[at])
+                    slots = np.lib.stride_tricks.sliding_window_view(slot, WINDOW)[at].ravel().view(np.int64)
+                    yield pa.record_batch(
+                        [
+                            ids.take(pa.array(text[at] + a)), pa.array((at - first).astype(np.int32)),
+                            pa.array(np.full(len(at), reading, np.int32)), pa.array(key[at].view(np.int64)),
+                            pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1, dtype=np.int32) * WINDOW), pa.array(slots)),
+                        ],
+                        ["id", "at", "reading", "key", "slots"],
+                    )
 
     texts = table.where("text is not null").select(F.col(id_column).cast("long").alias("id"), F.col("text").cast("binary").alias("text"))
-    return texts.mapInArrow(windows, "id long, at int, key long, slots array<long>")
+    return texts.mapInArrow(windows, "id long, at int, reading int, key long, slots array<long>")
+
+
+def _corresponds(tokens: Column) -> Column:
+    """Whether the placeholder values of all matched tokens (i, slot, value) correspond one to one."""
+    slots = F.filter(tokens, lambda t: t["slot"] != 0)
+    pairs = F.size(F.array_distinct(F.transform(slots, lambda t: F.struct(t["slot"], t["value"]))))
+    distinct = lambda field: F.size(F.array_distinct(F.transform(slots, lambda t: t[field])))
+    return (distinct("slot") == pairs) & (distinct("value") == pairs)
 
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) -> DataFrame:
     """Benchmark items found in documents, one row per pair.
 
     An item counts as found if at least `min_share` of its template windows stand in the
-    document, in order, with placeholder values that correspond one to one. Returns
+    document, in order, with placeholder values that correspond to its own. Returns
     doc_id, item_id, matched_windows, item_windows and `changed` (some value differs from
     the item's). Items of fewer than WINDOW words are too short to tell a leak from
     chance and match nothing; NULL texts have no windows. Repeated rows give one pair.
@@ -119,21 +136,17 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5)
 
     found = template_windows(docs, "doc_id", wanted).withColumnsRenamed({"id": "doc_id", "at": "place", "slots": "values"})
     totals = items.groupBy("id").agg(F.countDistinct("at").alias("item_windows"))
+    tokens = F.arrays_zip(F.sequence("at", F.col("at") + WINDOW - 1).alias("i"), F.col("slots").alias("slot"), F.col("values").alias("value"))
     aligned = (
-        found.join(items, "key")
-        .groupBy("doc_id", F.col("id"), (F.col("place") - F.col("at")).alias("shift"))
-        .agg(
-            F.collect_set("at").alias("at"),
-            F.array_distinct(F.flatten(F.collect_set(F.arrays_zip(F.col("slots").alias("slot"), F.col("values").alias("value"))))).alias("slots"),
-        )
+        found.join(items, ["key", "reading"])
+        .groupBy("doc_id", "id", "reading", (F.col("place") - F.col("at")).alias("shift"))
+        .agg(F.collect_set("at").alias("at"), F.array_distinct(F.flatten(F.collect_set(tokens))).alias("tokens"))
     )
-    pairs = F.size("slots")
-    one_to_one = (F.size(F.array_distinct("slots.slot")) == pairs) & (F.size(F.array_distinct("slots.value")) == pairs)
     return (
-        aligned.where(one_to_one).groupBy("doc_id", "id")
+        aligned.where(_corresponds(F.col("tokens"))).groupBy("doc_id", "id")
         .agg(
             F.size(F.array_distinct(F.flatten(F.collect_list("at")))).cast("long").alias("matched_windows"),
-            F.max(F.exists("slots", lambda s: s["slot"] != s["value"])).alias("changed"),
+            F.max(F.exists("tokens", lambda t: t["slot"] != t["value"])).alias("changed"),
         )
         .join(totals, "id")
         .where(F.col("matched_windows") >= min_share * F.col("item_windows"))

@@ -137,3 +137,11 @@ def test_leaks_are_found_with_other_numbers_and_names(spark):
     kept = contamination.without_leaks(docs, benchmark)
     assert kept.columns == docs.columns and kept.count() == docs.count() - 2
     assert contamination.leaked_items(docs, benchmark.limit(0)).count() == 0
+
+
+def test_leaks_are_found_with_other_names_at_the_start_of_sentences(spark):
+    # A question made up for the test.
+    item = "Maria has 12 apples. Maria buys 5 more apples at the shop. Maria gives 3 to Ben."
+    docs = _odd(spark, [(1, item.replace("Maria", "Tom").replace("12", "40")), (2, item.lower().replace("maria", "Maria").replace("ben", "Ben"))])
+    found = contamination.leaked_items(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.changed) for r in found} == {(1, True), (2, False)}
