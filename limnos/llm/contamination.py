@@ -113,11 +113,21 @@ def template_windows(table: DataFrame, id_column: str, wanted: np.ndarray | None
 
 
 def _corresponds(tokens: Column) -> Column:
-    """Whether the placeholder values of all matched tokens (i, slot, value) correspond one to one."""
+    """Whether the document's placeholder values can stem from the item's, given the (i, slot, value) of all matched tokens.
+
+    They can if they correspond one to one. Where most tokens are plain words, these tell
+    a leak well enough for less: each name of the item always has the same name in the
+    document, while every quantity may change by itself, or all values but one in ten,
+    and at least one, are the item's own.
+    """
     slots = F.filter(tokens, lambda t: t["slot"] != 0)
-    pairs = F.size(F.array_distinct(F.transform(slots, lambda t: F.struct(t["slot"], t["value"]))))
-    distinct = lambda field: F.size(F.array_distinct(F.transform(slots, lambda t: t[field])))
-    return (distinct("slot") == pairs) & (distinct("value") == pairs)
+    pairs = lambda found: F.array_distinct(F.transform(found, lambda t: F.struct(t["slot"], t["value"])))
+    distinct = lambda found, field: F.size(F.array_distinct(F.transform(found, lambda t: t[field])))
+    names = F.filter(slots, lambda t: t["slot"].bitwiseAND(F.lit(1)) == 0)
+    one_to_one = (distinct(slots, "slot") == F.size(pairs(slots))) & (distinct(slots, "value") == F.size(pairs(slots)))
+    renamed = distinct(names, "slot") == F.size(pairs(names))
+    nearly_equal = F.size(F.filter(slots, lambda t: t["slot"] != t["value"])) <= F.greatest(F.lit(1), F.size(slots) / 10)
+    return one_to_one | (2 * F.size(slots) <= F.size(tokens)) & (renamed | nearly_equal)
 
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) -> DataFrame:

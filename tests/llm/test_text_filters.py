@@ -145,3 +145,13 @@ def test_leaks_are_found_with_other_names_at_the_start_of_sentences(spark):
     docs = _odd(spark, [(1, item.replace("Maria", "Tom").replace("12", "40")), (2, item.lower().replace("maria", "Maria").replace("ben", "Ben"))])
     found = contamination.leaked_items(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
     assert {(r.doc_id, r.changed) for r in found} == {(1, True), (2, False)}
+
+
+def test_leaks_are_found_when_values_merge_split_or_change_once(spark):
+    # Questions made up for the test.
+    item = "A baker sells {} loaves to old Joan in the morning and {} rolls to the friend of Joan before the shop closes for lunch."
+    benchmark = spark.createDataFrame([(1, item.format(12, 3)), (2, item.format(5, 5).replace("baker", "farmer that also bakes"))], "item_id long, text string")
+    merged, split = item.format(7, 7), item.format(6, 8).replace("baker", "farmer that also bakes")
+    docs = _odd(spark, [(1, merged), (2, split), (3, item.format(12, 3).replace("Joan", "Lucy", 1))])
+    found = {(r.doc_id, r.item_id) for r in contamination.leaked_items(docs, benchmark).collect()}
+    assert {(1, 1), (2, 2), (3, 1)} <= found
