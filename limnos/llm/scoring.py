@@ -1,10 +1,11 @@
 """Text scores under a hashed maximum-entropy language model.
 
-The probability of a word is that of its class, given the words before it, times the
-word's share of its class. Frequent words are classes of their own; all others are
-classed by their last two bytes, so unseen words have a class too. The class model is
-log-linear in hashed features of the context: the last word, the last two, and the
-words two and three back (skips).
+A word is predicted by the words before it through a binary tree over the vocabulary:
+every branching is log-linear in features of the context (the last word, the last two,
+and the words two and three back), on top of the branches' shares of all words. Words
+seen often are leaves of their own; all others share a leaf by their last two bytes, so
+unseen words have a leaf too, and divide it by their counts. Leaves are ordered by those
+bytes, so that words of like endings part late.
 """
 
 from __future__ import annotations
@@ -21,13 +22,14 @@ from pyspark.sql import functions as F
 from limnos.llm.words import blocks, hash_words, mix, split_words
 from limnos.session import materialize
 
-CLASSES = 64
-SINGLES = 32
-FEATURES = 1 << 14
+#: A word seen less often shares a leaf, as too little is known of its contexts.
+MIN_SEEN = 5
+#: The hashed weights follow the number of tokens, between these limits.
+MIN_WEIGHTS, MAX_WEIGHTS = 1 << 16, 1 << 23
 #: Words whose counts are sent to every task; the counts of all others are joined.
 MAX_KNOWN = 1 << 19
 _END, _START = mix(np.array([1, 2], np.uint64))
-_BATCH = 1 << 13
+_BATCH = 1 << 9
 _PARTS = 64
 
 
@@ -46,76 +48,97 @@ def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _context(h: np.ndarray, number: np.ndarray) -> np.ndarray:
-    """Feature numbers of every token's context, one column a feature."""
+    """Hashed features of every token's context, one row a feature."""
     back = []
     for k in (1, 2, 3):
         b = np.full(len(h), _START, np.uint64)
         b[k:] = np.where(number[k:] == number[:-k], h[:-k], _START)
         back.append(b)
-    hashed = [back[0], mix(back[1] + np.uint64(1)), mix(back[2] + np.uint64(2)), mix(back[0] * np.uint64(3) + back[1])]
-    return np.stack([(x >> np.uint64(40)).astype(np.int64) % FEATURES for x in hashed], axis=1)
+    return np.stack([mix(back[0]), mix(back[1] + np.uint64(1)), mix(back[2] + np.uint64(2)), mix(back[0] * np.uint64(3) + back[1])])
+
+
+@dataclass
+class Tree:
+    """A binary tree over leaves in order, split where both sides weigh about the same."""
+
+    splits: np.ndarray  # first leaf on the right, per node
+    children: np.ndarray  # left and right node, or -1 for a leaf
+    odds: np.ndarray  # log of the right side's weight over the left's
+
+    @classmethod
+    def over(cls, sizes: np.ndarray) -> Tree:
+        total = np.concatenate([[0.0], np.cumsum(sizes)])
+        low, high = np.array([0]), np.array([len(sizes)])
+        splits, children, odds, n = [], [], [], 0
+        if len(sizes) < 2:
+            return cls(np.zeros(0, int), np.zeros((0, 2), int), np.zeros(0, np.float32))
+        while len(low):
+            split = np.clip(np.searchsorted(total, (total[low] + total[high]) / 2), low + 1, high - 1)
+            ends = np.stack([np.column_stack([low, split]), np.column_stack([split, high])], axis=1).reshape(-1, 2)
+            inner = ends[:, 1] - ends[:, 0] > 1
+            n += len(low)
+            splits.append(split)
+            children.append(np.where(inner, n + np.cumsum(inner) - 1, -1).reshape(-1, 2))
+            odds.append(np.log((total[high] - total[split]) / (total[split] - total[low])))
+            low, high = ends[inner].T
+        return cls(np.concatenate(splits), np.concatenate(children), np.concatenate(odds).astype(np.float32))
+
+    def paths(self, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every branching on the way to the leaves: place in `leaves`, node, whether it goes right."""
+        at, node, steps = np.arange(len(leaves) if len(self.splits) else 0), np.zeros(len(leaves) if len(self.splits) else 0, int), []
+        while len(at) or not steps:
+            right = leaves[at] >= self.splits[node]
+            steps.append((at, node, right))
+            below = self.children[node, right.astype(int)]
+            at, node = at[below >= 0], below[below >= 0]
+        return tuple(map(np.concatenate, zip(*steps)))
 
 
 @dataclass
 class Vocabulary:
-    """Training counts: the known words, sorted by hash, and every class's total."""
+    """Training counts: the known words, sorted by hash, and the leaves of all words."""
 
     hashes: np.ndarray
     counts: np.ndarray
-    singles: np.ndarray  # hashes of the words that are classes of their own, sorted
-    tails: np.ndarray  # class of each pair of last bytes
-    log_sizes: np.ndarray  # log10 of each class's tokens + distinct words + 1
-
-    def classes(self, h: np.ndarray, tail: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(self.singles, h), len(self.singles) - 1)
-        return np.where(self.singles[at] == h, at, self.tails[tail])
-
-
-def _scores(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Every class's summed weights, less the largest, so their exponentials stay in range."""
-    scores = weights.take(features[:, 0], 0)
-    for j in range(1, features.shape[1]):
-        scores += weights.take(features[:, j], 0)
-    scores -= scores.max(1, keepdims=True)
-    return scores
-
-
-def _log_probabilities(weights: np.ndarray, features: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """Natural log probability of each token's own class."""
-    scores = _scores(weights, features)
-    own = scores[np.arange(len(target)), target]
-    return own - np.log(np.exp(scores, out=scores).sum(1))
-
-
-def _sum_runs(values: np.ndarray, order: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Sums of the runs of `values[order]` that start at `first`; runs of one or two rows, the most, are only copied or added."""
-    size = np.diff(np.append(first, len(order)))
-    sums = values.take(order[first], 0)
-    two, more = np.flatnonzero(size == 2), np.flatnonzero(size > 2)
-    sums[two] += values.take(order[first[two] + 1], 0)
-    if len(more):
-        rows = values.take(order[np.repeat(size > 2, size)], 0)
-        starts = np.cumsum(size[more]) - size[more]
-        # Two neighbouring floats are added at once as the parts of a complex number.
-        sums[more] = np.add.reduceat(rows.view(np.complex64), starts, axis=0).view(np.float32)
-    return sums
-
-
-def _descend(weights: np.ndarray, memory: np.ndarray, features: np.ndarray, target: np.ndarray, rate: float) -> None:
-    """One gradient update on a batch, with steps scaled by each feature's past gradients."""
-    error = _scores(weights, features)
-    np.exp(error, out=error)
-    error /= error.sum(1, keepdims=True)
-    error[np.arange(len(target)), target] -= 1
-    for j in range(features.shape[1]):
-        column = features[:, j].astype(np.uint16)  # short keys are sorted in linear time
-        order = np.argsort(column, kind="stable")
-        ordered = column[order]
-        first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
-        rows, gradient = ordered[first], _sum_runs(error, order, first)
-        memory[rows] += np.einsum("ij,ij->i", gradient, gradient) / gradient.shape[1]
-        gradient *= (rate / np.sqrt(memory[rows] + 1))[:, None]
-        weights[rows] -= gradient
+    leaves: np.ndarray  # of the known words
+    tails: np.ndarray  # leaf of each pair of last bytes
+    log_sizes: np.ndarray  # log10 of each leaf's tokens + distinct words + 1
+    tree: Tree
+
+    def leaf(self, h: np.ndarray, tail: np.ndarray) -> np.ndarray:
+        if not len(self.hashes):
+            return self.tails[tail]
+        at = np.minimum(np.searchsorted(self.hashes, h), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == h, self.leaves[at], self.tails[tail])
+
+
+def _branchings(tree: Tree, weights: np.ndarray, context: np.ndarray, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of every branching on the way to the leaves: place, whether it goes right, log odds of right, and the weights used."""
+    at, node, right = tree.paths(leaves)
+    shift = np.uint64(65 - len(weights).bit_length())
+    mixed = (context[:, at] ^ mix(node.astype(np.uint64) + np.uint64(1))) * np.uint64(0x9E3779B97F4A7C15)
+    used = (mixed >> shift).astype(np.int64)
+    return at, right, tree.odds[node] + weights[used].sum(0), used
+
+
+def _log_probabilities(tree: Tree, weights: np.ndarray, context: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+    """Natural log probability of each token's leaf."""
+    at, right, odds, _ = _branchings(tree, weights, context, leaves)
+    return -np.bincount(at, np.logaddexp(0, np.where(right, -odds, odds)), minlength=len(leaves))
+
+
+def _descend(tree: Tree, weights: np.ndarray, memory: np.ndarray, sums: np.ndarray, context: np.ndarray, leaves: np.ndarray, rate: float) -> None:
+    """One gradient update on a batch, with steps scaled by each weight's past gradients; `sums` is all zero before and after."""
+    _, right, odds, used = _branchings(tree, weights, context, leaves)
+    error = (1 / (1 + np.exp(-np.clip(odds, -30, 30))) - right).astype(np.float32)
+    for row in used:
+        np.add.at(sums, row, error)
+    used = used.ravel()
+    gradient = sums[used]  # the same for every use of a weight, so the assignments below agree
+    past = memory[used] + gradient * gradient
+    memory[used] = past
+    weights[used] -= rate * gradient / np.sqrt(past + 1)
+    sums[used] = 0
 
 
 def count_words(training: DataFrame) -> DataFrame:
@@ -156,55 +179,64 @@ def learn_vocabulary(words: DataFrame) -> Vocabulary:
         if (known := known + size) > MAX_KNOWN:
             break
         least = n
-    top = words.where(F.col("n") >= least).select("h", "n").toArrow() if least is not None else words.limit(0).select("h", "n").toArrow()
-    hashes, counts = top["h"].to_numpy().view(np.uint64), top["n"].to_numpy()
+    top = (words.where(F.col("n") >= least) if least is not None else words.limit(0)).select("h", "tail", "n").toArrow()
+    hashes, ends, counts = top["h"].to_numpy().view(np.uint64), top["tail"].to_numpy(), top["n"].to_numpy()
     order = np.argsort(hashes)
-    hashes, counts = hashes[order], counts[order]
-    often = np.lexsort((hashes, -counts))[: SINGLES - 1]
-    singles = np.unique(np.append(hashes[often], _END))
-
-    rest = words.where(~F.col("h").isin(singles.view(np.int64).tolist()))
-    tails, sizes = np.full(1 << 16, CLASSES - 1), np.ones(CLASSES)
-    sizes[: len(singles)] += 1 + counts[np.minimum(np.searchsorted(hashes, singles), len(hashes) - 1)] if len(hashes) else 0
-    ends = rest.groupBy("tail").agg(F.sum("n").alias("n"), F.count("*").alias("v")).orderBy(F.desc("n"), "tail").collect()  # 65,536 at most
-    for i, (tail, n, distinct) in enumerate(ends):
-        tails[tail] = min(len(singles) + i, CLASSES - 1)
-        sizes[tails[tail]] += n + distinct
-    return Vocabulary(hashes, counts, singles, tails, np.log10(sizes))
-
-
-def train(training: DataFrame, vocabulary: Vocabulary, rate: float = 0.5) -> np.ndarray:
-    """Class weights from one pass of gradient updates in every partition, averaged by tokens seen."""
-    shared = training.sparkSession.sparkContext.broadcast(vocabulary)
-    step = FEATURES // _PARTS
+    hashes, ends, counts = hashes[order], ends[order], counts[order]
+    single = counts >= MIN_SEEN
+
+    rest = words.where(F.col("n") < max(MIN_SEEN, least)) if least is not None else words
+    shared = rest.groupBy("tail").agg(F.sum("n").alias("n"), F.count("*").alias("v")).toArrow()  # 65,536 rows at most
+    shared_ends = shared["tail"].to_numpy()
+    # The last leaf is for words with an ending that no word sharing a leaf has.
+    all_ends = np.concatenate([ends[single], shared_ends, [1 << 16]])
+    sizes = np.concatenate([counts[single] + 2, shared["n"].to_numpy() + shared["v"].to_numpy() + 1, [1]]).astype(float)
+    order = np.argsort(all_ends, kind="stable")
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    tails = np.full(1 << 16, place[-1])
+    tails[shared_ends] = place[single.sum() : -1]
+    leaves = tails[ends]
+    leaves[single] = place[: single.sum()]
+    return Vocabulary(hashes, counts, leaves, tails, np.log10(sizes[order]), Tree.over(sizes[order]))
+
+
+def train(training: DataFrame, vocabulary: Vocabulary, tokens: int, rate: float = 0.3) -> np.ndarray:
+    """Weights from one pass of gradient updates in every partition, averaged by the gradients seen."""
+    context = training.sparkSession.sparkContext
+    shared = context.broadcast(vocabulary)
+    size = min(MAX_WEIGHTS, max(MIN_WEIGHTS, 1 << (4 * tokens).bit_length()))
+    step = size // _PARTS
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, memory, seen = np.zeros((FEATURES, CLASSES), np.float32), np.zeros(FEATURES, np.float32), np.zeros(FEATURES, np.float32)
+        weights, memory, sums = (np.zeros(size, np.float32) for _ in range(3))
         for batch in batches:
             texts = batch.column(0).to_pylist()
             for a, b in blocks(texts):
                 h, tail, number = _tokens(texts[a:b])
-                features, target = _context(h, number), shared.value.classes(h, tail)
+                features, leaves = _context(h, number), shared.value.leaf(h, tail)
                 for i in range(0, len(h), _BATCH):
-                    _descend(weights, memory, features[i : i + _BATCH], target[i : i + _BATCH], rate)
-                seen += np.bincount(features.ravel(), minlength=FEATURES)
-        if seen.any():
-            table = np.column_stack([weights * seen[:, None], seen]).astype("<f4")
-            yield pa.record_batch([pa.array(range(_PARTS), pa.int32()), pa.array([table[i * step : (i + 1) * step].tobytes() for i in range(_PARTS)])], ["part", "sums"])
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                    _descend(shared.value.tree, weights, memory, sums, features[:, i : i + _BATCH], leaves[i : i + _BATCH], rate)
+        if memory.any():
+            for i in range(_PARTS):
+                part = slice(i * step, (i + 1) * step)
+                table = np.stack([weights[part] * memory[part], memory[part]]).astype("<f4")
+                yield pa.record_batch([pa.array([i], pa.int32()), pa.array([table.tobytes()])], ["part", "sums"])
+
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
-            for part, sums in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                totals[part] = totals.get(part, 0) + np.frombuffer(sums, "<f4").astype("<f8")
-        yield pa.record_batch([pa.array(list(totals), pa.int32()), pa.array([t.tobytes() for t in totals.values()], pa.binary())], ["part", "sums"])
+            for part, sums in zip(batch.column(0).to_pylist(), batch.column(1)):
+                totals[part] = totals.get(part, 0) + np.frombuffer(sums.as_py(), "<f4").reshape(2, step)
+        for part, (total, seen) in totals.items():
+            yield pa.record_batch([pa.array([part], pa.int32()), pa.array([(total / np.maximum(seen, 1e-9)).astype("<f4").tobytes()])], ["part", "sums"])
 
     kind = "part int, sums binary"
-    sums = training.select("text").mapInArrow(descend, kind).repartition(_PARTS, "part").mapInArrow(add, kind).collect()  # _PARTS rows
-    weights = np.zeros((FEATURES, CLASSES), np.float32)
-    for part, total in sums:
-        table = np.frombuffer(total, "<f8").reshape(step, CLASSES + 1)
-        weights[part * step : (part + 1) * step] = table[:, :-1] / np.maximum(table[:, -1:], 1)
+    # As many tables as tasks run at once: each is as large as the model.
+    trained = training.select("text").coalesce(context.defaultParallelism).mapInArrow(descend, kind)
+    weights = np.zeros(size, np.float32)
+    for part, values in trained.repartition(_PARTS, "part").mapInArrow(average, kind).collect():  # _PARTS rows
+        weights[part * step : (part + 1) * step] = np.frombuffer(values, "<f4")
     return weights
 
 
@@ -225,7 +257,7 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     words = materialize(count_words(training), "word-counts")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     vocabulary = learn_vocabulary(words)
-    shared = spark.sparkContext.broadcast((vocabulary, train(training, vocabulary)))
+    shared = spark.sparkContext.broadcast((vocabulary, train(training, vocabulary, tokens)))
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (known, weights), row = shared.value, TaskContext.get().partitionId() << 40
@@ -233,10 +265,10 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
             texts = batch.column(0).to_pylist()
             for a, b in blocks(texts):
                 h, tail, number = _tokens(texts[a:b])
-                features, target = _context(h, number), known.classes(h, tail)
-                logs = -known.log_sizes[target]
+                features, leaves = _context(h, number), known.leaf(h, tail)
+                logs = -known.log_sizes[leaves]
                 for i in range(0, len(h), _BATCH):
-                    own = _log_probabilities(weights, features[i : i + _BATCH], target[i : i + _BATCH])
+                    own = _log_probabilities(known.tree, weights, features[:, i : i + _BATCH], leaves[i : i + _BATCH])
                     logs[i : i + _BATCH] += own / np.log(10)
                 at = np.minimum(np.searchsorted(known.hashes, h), max(0, len(known.hashes) - 1))
                 found = known.hashes[at] == h if len(known.hashes) else np.zeros(len(h), bool)

@@ -163,3 +163,12 @@ def test_scores_hold_exact_counts_and_beat_them_on_unseen_texts(spark, monkeypat
     unseen = [r for r in rows if r.held_out and r.n_tokens > 1]
     assert sum(r.score for r in unseen) > 0.9 * sum(r.base_score for r in unseen)
     assert scoring.score(docs.limit(0), F.lit(False)).count() == 0
+
+
+def test_scores_tell_words_of_one_ending_apart_by_their_context(spark):
+    r = random.Random(6)
+    pairs = [(f"{a}{b}lon", f"{b}{a}ron") for a in "bdfgkmpt" for b in ("ae", "ei", "io", "ou", "ua", "ai", "eo", "iu")]
+    docs = _docs(spark, {i: " ".join(word for pair in r.choices(pairs, k=100) for word in pair) for i in range(200)})
+    unseen = [x for x in scoring.score(docs, F.col("doc_id") % 5 == 2).collect() if x.held_out and x.n_tokens > 1]
+    # Every second word follows from the one before it.
+    assert sum(x.score for x in unseen) > 0.8 * sum(x.base_score for x in unseen)
