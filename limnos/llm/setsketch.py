@@ -18,8 +18,8 @@ BANDS, ROWS = 40, 6
 REGISTERS = BANDS * ROWS
 #: Registers hold floor(1 - log_BASE(x)) of the least x among exponential variates of this rate.
 BASE, RATE = 1.001, 20.0
-#: A pair is dropped unread if the required similarity is e**16 times less likely than the likeliest one.
-DOUBT = 16.0
+#: A pair is dropped unread if the required similarity is e**12 times less likely than the likeliest one.
+DOUBT = 12.0
 #: A band's documents are compared in pairs while that takes at most so many comparisons a document.
 COMPARED = 512
 #: One bit of each register's minimum, in words of 64 bits.
@@ -111,18 +111,27 @@ def _plausible(percent: int):
 
 
 def _similar(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
-    known: tuple[int | None, np.ndarray] = (None, np.zeros(0, np.uint64))
+    """The pairs (a, b) whose full shingle sets are similar enough. Each text of a batch is split once."""
     for batch in batches:
+        a, b = (batch.column(i).to_numpy() for i in range(2))
+        if not len(a):
+            continue
+        _, first, which = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
+        texts, sets = [batch.column(2 + int(i >= len(a)))[int(i % len(a))].as_py() for i in first], []
+        for start, end in blocks(texts):
+            hashes, size = shingle_sets(texts[start:end], words)
+            sets += np.split(hashes, np.cumsum(size)[:-1])
+        size, left, right = np.array([len(s) for s in sets]), which[: len(a)], which[len(a) :]
+        order = np.argsort(left, kind="stable")
         linked = []
-        for a, b, left, right in zip(*(batch.column(i).to_pylist() for i in range(2)), batch.column(2), batch.column(3)):
-            if known[0] != a:
-                known = a, shingle_sets([left.as_py()], words)[0]
-            other = shingle_sets([right.as_py()], words)[0]
-            both = len(np.intersect1d(known[1], other, assume_unique=True))
-            if 100 * both >= percent * (len(known[1]) + len(other) - both):
-                linked.append((a, b))
-        yield pa.record_batch([pa.array([pair[i] for pair in linked], pa.int64()) for i in (0, 1)], ["a", "b"])
+        for run in np.split(order, np.flatnonzero(np.diff(left[order])) + 1):
+            for part in np.split(run, range(256, len(run), 256)):
+                mine, others = sets[left[part[0]]], np.concatenate([sets[i] for i in right[part]])
+                found = mine[np.minimum(np.searchsorted(mine, others), len(mine) - 1)] == others
+                both = np.add.reduceat(found, np.cumsum(size[right[part]]) - size[right[part]], dtype=np.int64)
+                linked.append(part[100 * both >= percent * (len(mine) + size[right[part]] - both)])
+        kept = np.concatenate(linked)
+        yield pa.record_batch([pa.array(a[kept]), pa.array(b[kept])], ["a", "b"])
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
