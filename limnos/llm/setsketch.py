@@ -134,68 +134,86 @@ def _similar(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Ite
         yield pa.record_batch([pa.array(a[kept]), pa.array(b[kept])], ["a", "b"])
 
 
+def _read(sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """One text of each of the sets: (text_1, text_2, text)."""
+    # Written first, so that a short list is broadcast and the texts need no shuffle.
+    wanted = materialize(sets.select("text_1", "text_2").distinct(), "wanted-texts")
+    found = texts.join(wanted, ["text_1", "text_2"], "left_semi").groupBy("text_1", "text_2").agg(F.first("text").alias("text"))
+    return materialize(found, "compared-texts")
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Links among candidate pairs: likely by their registers, then compared in full."""
     side = lambda name: sets.select(F.col("node").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in ("n", "registers", "text_1", "text_2")])
     close = pairs.join(side("b"), "b").join(side("a"), "a").where(_plausible(percent)("a_registers", "b_registers", "a_n", "b_n"))
     close = materialize(close.drop("a_registers", "b_registers"), "likely-pairs")
-    wanted = [close.select(F.col(f"{x}_text_1").alias("text_1"), F.col(f"{x}_text_2").alias("text_2")) for x in "ab"]
-    # One of each text: copies are combined before they are shuffled.
-    read = texts.join(wanted[0].union(wanted[1]).distinct(), ["text_1", "text_2"], "left_semi").groupBy("text_1", "text_2").agg(F.first("text").alias("text"))
-    read = materialize(read, "compared-texts")
+    read = _read(close.select("a_text_1", "a_text_2").union(close.select("b_text_1", "b_text_2")).toDF("text_1", "text_2"), texts)
     for x in "ba":
         close = close.join(read.toDF(f"{x}_text_1", f"{x}_text_2", f"{x}_text"), [f"{x}_text_1", f"{x}_text_2"])
     rows = close.select("a", "b", "a_text", "b_text")
     return materialize(rows.mapInArrow(lambda batches: _similar(batches, words, percent), "a long, b long"), "confirmed-links")
 
 
-def _alike(percent: int) -> Column:
-    """Whether the bits of a pair (a, b) agree about as often as the required similarity asks, within six deviations."""
-    differ = sum((F.bit_count(F.col(f"a_{c}").bitwiseXOR(F.col(f"b_{c}"))) for c in BITS), F.lit(0))
-    p = (1 - percent / 100) / 2
-    return differ <= REGISTERS * p + 6 * (REGISTERS * p * (1 - p)) ** 0.5
+def _shingles(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    """A row for each distinct shingle of each text."""
+    for batch in batches:
+        texts, nodes = batch.column(1).to_pylist(), batch.column(0).to_numpy()
+        for a, b in blocks(texts):
+            hashes, size = shingle_sets(texts[a:b], words)
+            yield pa.record_batch([pa.array(np.repeat(nodes[a:b], size)), pa.array(hashes.view(np.int64))], ["node", "h"])
+
+
+def _rare_pairs(open_sets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """All pairs of different components that can be similar enough, found by their rarest shingles.
+
+    In an order of all shingles from rare to frequent, two similar sets share one of their
+    first few. A set with too many shingles of its own is thereby settled at once, however
+    many others resemble it. `open_sets` has node, n, component, text_1 and text_2.
+    """
+    written = open_sets.join(texts, ["text_1", "text_2"]).select("node", "text")
+    shingles = materialize(written.mapInArrow(lambda batches: _shingles(batches, words), "node long, h long"), "open-shingles")
+    common = materialize(shingles.groupBy("h").count().where("count > 1"), "common-shingles")
+    lists = shingles.join(common, "h").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("count", "h"))).alias("common"))
+    own = F.col("n") - F.size("common")
+    first = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - own
+    rows = open_sets.join(lists, "node").withColumn("own", own).withColumn("first", first.cast("int")).where("first > 0")
+    rows = rows.select("node", "n", "component", "own", F.posexplode(F.slice("common", F.lit(1), F.col("first"))).alias("at", "shingle"))
+    rows = materialize(rows.select("node", "n", "component", (F.col("n") - F.col("own") - F.col("at")).alias("left"), "shingle.h"), "rare-shingles")
+    mixed = rows.groupBy("h").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("h")
+    rows = materialize(rows.join(mixed, "h"), "mixed-shingles")
+    a, b = (rows.select("h", *[F.col(c).alias(f"{x}_{c}") for c in ("node", "n", "component", "left")]) for x in "ab")
+    # From the first shingle they share on, both must have enough left.
+    enough = (100 + percent) * F.least("a_left", "b_left") >= percent * (F.col("a_n") + F.col("b_n"))
+    fits = (F.col("a_node") < F.col("b_node")) & (F.col("a_component") != F.col("b_component")) & enough
+    return a.join(b, "h").where(fits).select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct()
 
 
 def _similar_sets(sets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """(node, component) of all sets with a link.
 
-    Sets that share a band are candidates. At first each band's sets are compared with
-    one of them only. Sets that are thereby connected need no more comparison with each
-    other, so later rounds compare sets of different components: all pairs where these
-    are few, else a growing number of sets with all others, until no pair is left. Only
-    pairs with similar bits leave the joins.
+    Sets that share a band are candidates. First each band's sets are compared with one of
+    them, which connects most that belong together. Of the sets still in different
+    components within a band, those with rare shingles in common are then compared in pairs.
     """
     width = 2 * ROWS
     keys = [F.xxhash64(F.lit(i), F.substring("registers", width * i + 1, width)) for i in range(BANDS)]
     keyed = materialize(sets.select("node", "n", F.explode(F.array(*keys)).alias("key")), "band-keys")
-    shared = keyed.groupBy("key").count().where("count > 1").select("key")
-    members = keyed.join(shared, "key").join(sets.select("node", *BITS), "node")
-    members = materialize(members, "band-members").withColumn("component", F.col("node"))
-    links, pivots = None, 1
-    by_key = Window.partitionBy("key").orderBy(F.xxhash64("node"), "node")
-    fits = (F.col("a_component") != F.col("b_component")) & (100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n")) & _alike(percent)
-    name = lambda rows, x: rows.select("key", F.col("node").alias(x), *[F.col(c).alias(f"{x}_{c}") for c in ("n", "component", *BITS)])
-    ordered = (F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    while True:
-        by_component = members.groupBy("key", "component").count()
-        sizes = by_component.groupBy("key").agg(F.sum("count").alias("size"), F.sum(F.col("count").cast("double") ** 2).alias("within"))
-        sizes = sizes.withColumn("pairs", (F.col("size").cast("double") ** 2 - F.col("within")) / 2).where("pairs > 0")
-        crowded = (F.col("pairs") > COMPARED * F.col("size")) | F.lit(links is None)
-        sizes = materialize(sizes.select("key", crowded.alias("crowded")), "band-sizes")
-        open_members = materialize(members.join(sizes, "key"), "open-members")
-        if open_members.isEmpty():
-            break
-        few, many = open_members.where("not crowded"), open_members.where("crowded").drop("crowded")
-        first = materialize(many.withColumn("place", F.row_number().over(by_key)).where(F.col("place") <= pivots).drop("place"), "band-pivots")
-        pairs = name(first, "a").join(name(many, "b"), "key").where(fits).select(*ordered)
-        pairs = pairs.union(name(few, "a").join(name(few, "b"), "key").where(fits & (F.col("a") < F.col("b"))).select("a", "b"))
-        found = _confirmed(materialize(pairs.distinct(), "candidate-pairs"), sets, texts, words, percent)
-        links = found if links is None else links.union(found)
-        components = materialize(connected_components(links), "set-components")
-        rest = many.join(first.select("key", "node"), ["key", "node"], "left_anti").drop("component")
-        members = materialize(rest.join(components, "node", "left").withColumn("component", F.coalesce("component", "node")), "band-members")
-        pivots = max(COMPARED, 4 * pivots)
-    return components if links is not None else sets.select("node", F.col("node").alias("component")).limit(0)
+    chosen = F.min(F.struct(F.xxhash64("key", "node"), "node", "n")).alias("pivot")  # another set in every band
+    pivots = materialize(keyed.groupBy("key").agg(F.count("*").alias("size"), chosen).where("size > 1").select("key", "pivot"), "band-pivots")
+    members = materialize(keyed.join(pivots, "key").select("key", "node", "n", F.col("pivot.node").alias("pivot"), F.col("pivot.n").alias("m")), "band-members")
+    alike = (F.col("node") != F.col("pivot")) & (100 * F.least("n", "m") >= percent * F.greatest("n", "m"))
+    pairs = members.where(alike).select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
+    links = _confirmed(materialize(pairs, "pivot-pairs"), sets, texts, words, percent)
+
+    components = materialize(connected_components(links), "pivot-components")
+    members = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    members = materialize(members.select("key", "node", "component"), "members")
+    mixed = members.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("key")
+    open_nodes = members.join(mixed, "key").select("node", "component").distinct()
+    open_sets = materialize(open_nodes.join(sets.select("node", "n", "text_1", "text_2"), "node"), "open-sets")
+    read = _read(open_sets, texts)
+    pairs = materialize(_rare_pairs(open_sets, read, words, percent), "rare-pairs")
+    return connected_components(links.union(_confirmed(pairs, sets, read, words, percent)))
 
 
 def near_duplicate_sets(docs: DataFrame, words: int = 5, percent: int = 85) -> DataFrame:
