@@ -2,13 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from limnos import settings
 from limnos.functions.text import is_malformed_id
@@ -26,48 +21,71 @@ def well_formed_sites(counts: DataFrame) -> DataFrame:
     return counts.where(~is_malformed_id(F.col("site_id")))
 
 
-BIN_SCHEMA = T.StructType(
-    [
-        T.StructField("site_id", T.StringType()),
-        T.StructField("lon", T.DoubleType()),
-        T.StructField("lat", T.DoubleType()),
-        T.StructField("datum", T.StringType()),
-        T.StructField("grid_id", T.StringType()),
-        T.StructField("characteristic", T.StringType()),
-        T.StructField("results_count", T.LongType()),
-        T.StructField("bin", T.IntegerType()),
+_GROUP = ["grid_id", "characteristic"]
+_BIN_COLUMNS = ["site_id", "lon", "lat", "datum", *_GROUP, "results_count"]
+
+
+def _placed(counts: DataFrame) -> DataFrame:
+    """Each row's place in its group and the records before it, without a task per group.
+
+    Rows are range-partitioned and sorted; running sums within a partition are raised by
+    the sums of the group's earlier partitions.
+    """
+    order = [
+        *_GROUP, F.col("results_count").desc(),
+        *[F.col(c).asc_nulls_last() for c in ("site_id", "lon", "lat", "datum")],
     ]
-)
+    parted = counts.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id())
+    parted = materialize(parted, "ordered-counts").withColumn("_part", F.shiftright("_at", 33))
+    sizes = parted.groupBy(*_GROUP, "_part").agg(F.count(F.lit(1)).alias("_n"), F.sum("results_count").alias("_sum"))
+    earlier = Window.partitionBy(*_GROUP).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        *_GROUP, "_part", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before") for c in ("_n", "_sum")]
+    )
+    within = Window.partitionBy(*_GROUP, "_part").orderBy("_at").rowsBetween(Window.unboundedPreceding, 0)
+    running = parted.withColumns({"_place": F.count(F.lit(1)).over(within), "_total": F.sum("results_count").over(within)})
+    return running.join(offsets, [*_GROUP, "_part"]).select(
+        *_BIN_COLUMNS,
+        (F.col("_place") + F.col("_n_before")).alias("place"),
+        (F.col("_total") - F.col("results_count") + F.col("_sum_before")).alias("before"),
+    )
 
 
-def _bin_scanner(max_results: int, max_sites: int):
-    """A streaming scan over rows sorted by group: opens a new bin when either limit would be exceeded.
+def _next_bins(placed: DataFrame, max_results: int, max_sites: int) -> DataFrame:
+    """For each row, where the next bin would begin if a bin began at this row: (group, place, next).
 
-    State (group, bin, running sum, row count) carries across Arrow batches, so a
-    group of any size is binned in one pass with one batch in memory.
+    The next bin lies at most max_sites rows ahead, so groups are searched in
+    overlapping stretches of that many rows.
     """
+    end = placed.groupBy(*_GROUP).agg((F.max("place") + 1).alias("place"), F.max(F.col("before") + F.col("results_count")).alias("before"))
+    rows = placed.select(*_GROUP, "place", "before", F.lit(False).alias("is_end")).union(end.select("*", F.lit(True)))
+    own = F.expr(f"place div {max_sites}")
+    rows = rows.withColumn("_stretch", F.explode(F.array_distinct(F.array(own, F.greatest(own - 1, F.lit(0))))))
+    fits = Window.partitionBy(*_GROUP, "_stretch").orderBy("before").rangeBetween(0, max_results)
+    reached = F.greatest(F.max("place").over(fits), F.col("place") + 1)
+    return (
+        rows.withColumn("next", F.least(reached, F.col("place") + max_sites))
+        .where((F.col("_stretch") == own) & ~F.col("is_end")).select(*_GROUP, "place", "next")
+    )
+
+
+def _bin_starts(following: DataFrame) -> DataFrame:
+    """The rows at which bins begin, with their numbers: (group, place, bin).
 
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current = None
-        bin_no = total = n = 0
-        for pdf in batches:
-            cells = pdf["grid_id"].to_numpy(dtype=object)
-            names = pdf["characteristic"].to_numpy(dtype=object)
-            counts = pdf["results_count"].to_numpy(dtype=np.int64)
-            bins = np.empty(len(pdf), dtype=np.int32)
-            for i in range(len(pdf)):
-                group = (cells[i], names[i])
-                x = int(counts[i])
-                if group != current:
-                    current, bin_no, total, n = group, 1, x, 1
-                elif total + x > max_results or n + 1 > max_sites:
-                    bin_no, total, n = bin_no + 1, x, 1
-                else:
-                    total, n = total + x, n + 1
-                bins[i] = bin_no
-            yield pdf.assign(bin=bins)
-
-    return scan
+    Bins follow from row to row, so each round jumps twice as far as the last: it finds
+    as many further bins as are known, and joins the jumps with themselves.
+    """
+    starts = following.where("place = 1").select(*_GROUP, "place", F.lit(1).alias("bin"))
+    jumps, known = following, 1
+    while True:
+        found = starts.join(jumps, [*_GROUP, "place"]).select(*_GROUP, F.col("next").alias("place"), (F.col("bin") + known).alias("bin"))
+        found = materialize(found.join(following.select(*_GROUP, "place"), [*_GROUP, "place"], "left_semi"), "further-bins")
+        if found.isEmpty():
+            return starts
+        starts = starts.union(found)
+        onward = jumps.select(*_GROUP, F.col("place").alias("next"), F.col("next").alias("_onward"))
+        jumps = materialize(jumps.join(onward, [*_GROUP, "next"]).select(*_GROUP, "place", F.col("_onward").alias("next")), "bin-jumps")
+        known *= 2
 
 
 def capacity_bins(
@@ -78,19 +96,21 @@ def capacity_bins(
     Rows are taken by count descending, then site_id, lon, lat and datum. The first
     row opens bin 1; a row opens the next bin when adding it would push the bin's
     sum above max_results or its rows above max_sites (a sum equal to the limit
-    stays). A resetting running sum is not a window function, so groups are
-    hash-partitioned, sorted within partitions and scanned in order.
+    stays). Most groups fit one bin as a whole. The others are binned by jumps from
+    bin to bin, so a group of any size is spread over tasks.
     """
-    ordered = counts.select(*BIN_SCHEMA.fieldNames()[:-1]).repartition("grid_id", "characteristic").sortWithinPartitions(
-        "grid_id",
-        "characteristic",
-        F.col("results_count").desc(),
-        F.col("site_id").asc_nulls_last(),
-        F.col("lon").asc_nulls_last(),
-        F.col("lat").asc_nulls_last(),
-        F.col("datum").asc_nulls_last(),
+    counts = counts.select(*_BIN_COLUMNS)
+    sizes = counts.groupBy(*_GROUP).agg(F.sum("results_count").alias("_sum"), F.count(F.lit(1)).alias("_n"))
+    large = materialize(sizes.where((F.col("_sum") > max_results) | (F.col("_n") > max_sites)).select(*_GROUP), "large-groups")
+    if large.isEmpty():
+        return counts.withColumn("bin", F.lit(1))
+    placed = materialize(_placed(counts.join(large, _GROUP, "left_semi")), "placed-counts")
+    following = materialize(_next_bins(placed, max_results, max_sites), "next-bins")
+    members = _bin_starts(following).join(following, [*_GROUP, "place"]).select(
+        *_GROUP, "bin", F.explode(F.sequence("place", F.col("next") - 1)).alias("place")
     )
-    return ordered.mapInPandas(_bin_scanner(max_results, max_sites), BIN_SCHEMA)
+    binned = placed.join(members, [*_GROUP, "place"]).select(*_BIN_COLUMNS, "bin")
+    return counts.join(large, _GROUP, "left_anti").select(*_BIN_COLUMNS, F.lit(1).alias("bin")).union(binned)
 
 
 def rank_in_order(df: DataFrame, column: str, name: str = "rank") -> DataFrame:

@@ -76,15 +76,22 @@ def observation_class(count: Column, breaks: Sequence[int] = settings.OBSERVATIO
     return expr.otherwise(F.lit(labels[len(breaks)]))
 
 
-def coverage(enriched: DataFrame) -> DataFrame:
+def _repeats(repeats: DataFrame) -> tuple[DataFrame, Column]:
+    """The repeats table under names of its own, and a site's repeats (1 if it is not listed)."""
+    return repeats.select("site_id", F.col("repeats").alias("_repeats")), F.coalesce("_repeats", F.lit(1))
+
+
+def coverage(results: DataFrame, repeats: DataFrame) -> DataFrame:
     """Per site and name: date range, observations, years and months covered, mean value.
 
-    Results are first reduced per (site, name, year, month), which combines
+    The enriched dataset repeats a site's results for every watershed, type and location
+    of the site. `repeats` (site_id, repeats) says how often, so the results themselves
+    are reduced before they meet it, and a busy site is never joined whole. Results are first reduced per (site, name, year, month), which combines
     map-side; the second aggregation sees at most one row per month. Years and
     months are listed in order of the first date they appear; the mean is NULL
     when any value is NULL.
     """
-    base = enriched.select(
+    base = results.select(
         "site_id", "characteristic", F.try_to_date(F.col("start_date"), "yyyy-MM-dd").alias("_d"), "value"
     )
     months = base.groupBy("site_id", "characteristic", F.year("_d").alias("_y"), F.month("_d").alias("_m")).agg(
@@ -98,13 +105,16 @@ def coverage(enriched: DataFrame) -> DataFrame:
     summary = months.groupBy("site_id", "characteristic").agg(
         F.min("_first").alias("min_date"),
         F.max("_last").alias("max_date"),
-        F.sum("_rows").cast("long").alias("nbr_observations"),
+        F.sum("_rows").alias("_rows"),
         F.sum("_values").alias("_values"),
         F.sum("_sum").alias("_sum"),
         F.array_sort(F.collect_list(F.when(dated, F.struct("_first", "_y")))).alias("_years"),
         F.array_sort(F.collect_list(F.when(dated, F.struct("_first", "_m")))).alias("_months"),
     )
 
+    table, times = _repeats(repeats)
+    summary = summary.join(table, "site_id", "left").withColumn("nbr_observations", (F.col("_rows") * times).cast("long"))
+
     def listing(arr: str, field: str) -> Column:
         values = F.array_distinct(F.transform(F.col(arr), lambda s: s[field].cast("string")))
         return F.array_join(values, ", ")
@@ -117,15 +127,20 @@ def coverage(enriched: DataFrame) -> DataFrame:
         "nbr_observations",
         listing("_years", "_y").alias("years_coverage"),
         listing("_months", "_m").alias("months_coverage"),
-        F.when(F.col("_values") == F.col("nbr_observations"), F.col("_sum") / F.col("_values")).alias("mean_value"),
+        F.when(F.col("_values") == F.col("_rows"), F.col("_sum") / F.col("_values")).alias("mean_value"),
         observation_class(F.col("nbr_observations")).alias("nbr_obs_classes"),
     )
 
 
-def site_year_counts(enriched: DataFrame) -> DataFrame:
-    """Rows per site, parameter and calendar year; an invalid date counts under a NULL year."""
+def site_year_counts(results: DataFrame, repeats: DataFrame) -> DataFrame:
+    """Enriched rows per site, parameter and calendar year; an invalid date counts under a NULL year.
+
+    Results are counted before they meet their site's number of enriched rows.
+    """
     year = F.year(F.try_to_date(F.col("start_date"), "yyyy-MM-dd"))
-    return enriched.groupBy("site_id", "parameter", year.alias("year")).agg(F.count(F.lit(1)).alias("n_records"))
+    counts = results.groupBy("site_id", "parameter", year.alias("year")).agg(F.count(F.lit(1)).alias("_n"))
+    table, times = _repeats(repeats)
+    return counts.join(table, "site_id", "left").select("site_id", "parameter", "year", (F.col("_n") * times).alias("n_records"))
 
 
 def ordered_coverage(cov: DataFrame) -> DataFrame:

@@ -61,9 +61,10 @@ def similar_characteristics(
     """Vocabulary names that approximately contain a chosen parameter's name, ignoring case.
 
     A name v is similar to parameter p when some substring of v is within
-    k = ceil(max_distance * len(p)) Levenshtein edits of p. Only substrings of
-    length len(p) - k to len(p) + k can qualify, so each start position is tried
-    with those lengths. selected tells whether v is listed under p.
+    k = ceil(max_distance * len(p)) Levenshtein edits of p. Of k + 1 pieces of p, one
+    is then untouched by the edits, so names and parameters are joined on equal pieces
+    and only the substrings around such a piece are measured. selected tells whether v
+    is listed under p.
     """
     params = (
         param_groups.select("parameter")
@@ -73,17 +74,24 @@ def similar_characteristics(
         .withColumn("_m", F.length("_p"))
         .withColumn("_k", F.ceil(F.col("_m") * float(max_distance)).cast("int"))
     )
-    words = vocab.withColumn("_v", F.lower("characteristic"))
-    # The chosen parameters are configuration (a handful of rows), so they are
-    # broadcast to every vocabulary partition and matched by condition.
-    match = F.exists(
-        F.sequence(F.lit(1), F.greatest(F.length("_v"), F.lit(1))),
+    cut = lambda i: F.floor(i * F.col("_m") / (F.col("_k") + 1)).cast("int")
+    pieces = params.withColumn("_i", F.explode(F.sequence(F.lit(0), "_k"))).select(
+        "*", cut(F.col("_i")).alias("_start"), F.substring("_p", cut(F.col("_i")) + 1, cut(F.col("_i") + 1) - cut(F.col("_i"))).alias("_piece")
+    )
+    lengths = pieces.agg(F.collect_set(F.length("_piece"))).scalar()
+    words = vocab.withColumn("_v", F.lower("characteristic")).withColumn("_n", F.explode(lengths)).where(F.length("_v") >= F.col("_n"))
+    words = words.withColumn("_at", F.explode(F.sequence(F.lit(1), F.length("_v") - F.col("_n") + 1)))
+    words = words.withColumn("_piece", F.substring("_v", F.col("_at"), F.col("_n")))
+    # Where the whole parameter would begin, give or take the edits.
+    begin = F.col("_at") - F.col("_start")
+    near = F.exists(
+        F.sequence(F.greatest(begin - F.col("_k"), F.lit(1)), F.greatest(begin + F.col("_k"), F.lit(1))),
         lambda i: F.exists(
             F.sequence(F.greatest(F.col("_m") - F.col("_k"), F.lit(0)), F.col("_m") + F.col("_k")),
             lambda n: F.levenshtein(F.substring(F.col("_v"), i, n), F.col("_p")) <= F.col("_k"),
         ),
     )
-    similar = words.join(F.broadcast(params), match, "inner").select("parameter", "characteristic")
+    similar = words.join(pieces, "_piece").where(near).select("parameter", "characteristic").distinct()
     listed = names.select("parameter", "characteristic").distinct().withColumn("selected", F.lit(True))
     return similar.join(listed, ["parameter", "characteristic"], "left").select(
         "parameter", "characteristic", F.coalesce("selected", F.lit(False)).alias("selected")

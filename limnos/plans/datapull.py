@@ -15,6 +15,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from limnos import settings
 from limnos.operators import batching, cleaning, fetch, formatting, inventory, reports, spatial, units, vocabulary
@@ -57,6 +58,12 @@ class DataPull:
         # Set to learn how many duplicated rows were removed, once `cleaned` has been computed.
         self.removed: Observation | None = None
 
+    def narrowed(self, names: DataFrame) -> DataPull:
+        """The same pull for some of the selected names only."""
+        out = DataPull(self.spark, self.t.data_dir, self.cfg, self.inventory_table, self.materialize, self.write_harmonized)
+        out.selected = names
+        return out
+
     def _stage(self, name: str, df: DataFrame) -> DataFrame:
         """Inventory-sized stages used several times are written once when materialize is on."""
         return materialize(df, name) if self.materialize else df
@@ -172,13 +179,24 @@ class DataPull:
         out = units.clean_by_parameter(self.cleaned, self.cfg.cleaners)
         return materialize(out, "harmonized") if self.write_harmonized else out
 
+    @cached_property
+    def harmonized_schema(self) -> T.StructType:
+        """The columns of harmonized results, without planning the pull."""
+        rows = cleaning.clean_results(formatting.format_results(self.t.wq_results), self.names)
+        return units.clean_by_parameter(rows, self.cfg.cleaners).schema
+
     @cached_property
     def enriched(self) -> DataFrame:
         return enrich_results(self.harmonized, self.category, self.dictionary)
 
+    @cached_property
+    def site_repeats(self) -> DataFrame:
+        """How many enriched rows each result of a site gives; every site has one waterbody category."""
+        return self.dictionary.groupBy("site_id").agg(F.count(F.lit(1)).alias("repeats"))
+
     @cached_property
     def coverage(self) -> DataFrame:
-        return reports.coverage(self.enriched)
+        return reports.coverage(cleaning.drop_missing(self.harmonized), self.site_repeats)
 
 
 def enrich_results(harmonized: DataFrame, category: DataFrame, dictionary: DataFrame) -> DataFrame:

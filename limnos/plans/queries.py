@@ -26,6 +26,7 @@ from limnos.operators import (
     units,
     vocabulary,
 )
+from limnos.plans import download
 from limnos.plans.datapull import DataPull, PullSettings, enrich_results, dataset_profile as _profile
 from limnos.session import materialize, work_dir
 from limnos.sources import sinks
@@ -84,7 +85,7 @@ def similar_characteristics(spark: SparkSession, data_dir: str, output_dir: str
     """Vocabulary names similar to each chosen parameter, with a text report per parameter."""
     pull = DataPull(spark, data_dir)
     similar = pull.similar
-    vocabulary.write_names_report(vocabulary.names_report(similar), _out(spark, "similar-names", output_dir))
+    vocabulary.write_names_report(vocabulary.names_report(similar), _out(spark, "similar-names", output_dir), pull.cfg.parameters)
     return similar
 
 
@@ -330,8 +331,9 @@ def fetch_by_bbox(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_results(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """All records the plan requests, written as the raw results table."""
-    return _written(DataPull(spark, data_dir).fetched, _out(spark, "raw-results", output_dir))
+    """All records the plan requests, written as the raw results table; batches fail one by one."""
+    pull = DataPull(spark, data_dir)
+    return download.fetch_batches(pull.t.wq_results, pull.plan, pull.t.wq_sites, _out(spark, "raw-results", output_dir))
 
 
 def download_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -474,7 +476,8 @@ def landing_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched records per site, parameter and year, the table behind yearly coverage plots."""
-    return reports.site_year_counts(DataPull(spark, data_dir).enriched)
+    pull = DataPull(spark, data_dir)
+    return reports.site_year_counts(cleaning.drop_missing(pull.harmonized), pull.site_repeats)
 
 
 def records_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -53,8 +53,12 @@ def write_text_file(spark: SparkSession, path: str, lines: Sequence[str]) -> Non
 
 
 def write_dataset(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write (or overwrite) an exported dataset as Parquet."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    """Write (or overwrite) an exported dataset as Parquet.
+
+    Rows of one partition folder are brought together first and large ones split again, so
+    the number of files follows the size of the data.
+    """
+    if not partition_by:
+        df.write.mode("overwrite").parquet(path)
+        return
+    df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)

@@ -73,8 +73,7 @@ class PartitionedStore:
         """
         version = time.time_ns()
         keys = (rows if partitions is None else partitions).select(*self.partition_by).distinct()
-        rows.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").partitionBy(
-            *self.partition_by
-        ).parquet(f"{self.data_root}/version={version}")
+        ordered = rows.select(*[f.name for f in self.schema.fields]).hint("rebalance", *self.partition_by)
+        ordered.write.mode("errorifexists").partitionBy(*self.partition_by).parquet(f"{self.data_root}/version={version}")
         keys.write.mode("errorifexists").parquet(f"{self.manifest_root}/version={version}")
         return version

@@ -57,6 +57,21 @@ def test_capacity_bins_match_greedy(spark):
         assert len(members) == 1 or sum(m.results_count for m in members) <= 100
 
 
+def test_capacity_bins_fill_in_order_of_count(spark):
+    rows = [(f"S-{i}", -120.0, 40.0, "WGS84", "1", "pH", n) for i, n in enumerate([150, 60, 40, 30, 10, 10, 10])]
+    got = batching.capacity_bins(_counts(spark, rows), max_results=100, max_sites=3).orderBy("site_id").collect()
+    assert [r.bin for r in got] == [1, 2, 2, 3, 3, 3, 4]
+
+
+def test_a_large_group_is_binned_in_several_tasks(spark):
+    rows = [(f"S-{i:04d}", -120.0, 40.0, "WGS84", "1", "pH", i % 9) for i in range(3000)]
+    placed = batching._placed(_counts(spark, rows).repartition(8))
+    assert sorted(r.place for r in placed.select("place").collect()) == list(range(1, 3001))
+    got = {r.site_id: r.bin for r in batching.capacity_bins(_counts(spark, rows), max_results=40, max_sites=11).collect()}
+    want = _brute_bins(rows, 40, 11)
+    assert got == {row[0]: bin_no for row, bin_no in want.items()}
+
+
 def test_rank_in_order_is_dense_binary_rank(spark):
     vals = ["b", "a", " c", "-x", "a", "Z", "é", "b"]
     df = spark.createDataFrame([(v,) for v in vals], "v string").repartition(3)

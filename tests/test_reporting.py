@@ -74,8 +74,19 @@ def test_inventory_changes_count_sites_and_records(spark):
 
 def test_site_year_counts_keep_invalid_dates(spark):
     df = spark.createDataFrame([("s", "pH", "2001-02-03"), ("s", "pH", "2001-12-31"), ("s", "pH", "2001-02-30"), ("s", None, None)], "site_id string, parameter string, start_date string")
-    rows = {tuple(r) for r in reports.site_year_counts(df).collect()}
-    assert rows == {("s", "pH", 2001, 2), ("s", "pH", None, 1), ("s", None, None, 1)}
+    repeats = spark.createDataFrame([("s", 3)], "site_id string, repeats long")
+    counted = lambda table: {tuple(r) for r in reports.site_year_counts(df, table).collect()}
+    assert counted(repeats.limit(0)) == {("s", "pH", 2001, 2), ("s", "pH", None, 1), ("s", None, None, 1)}
+    assert counted(repeats) == {("s", "pH", 2001, 6), ("s", "pH", None, 3), ("s", None, None, 3)}
+
+
+def test_coverage_lists_years_and_months_by_first_date(spark):
+    rows = [("s", "pH", "2002-02-01", 7.0), ("s", "pH", "2001-11-03", 8.0), ("t", "pH", "bad", None), ("t", "pH", "2003-05-01", 1.0)]
+    df = spark.createDataFrame(rows, "site_id string, characteristic string, start_date string, value double")
+    repeats = spark.createDataFrame([("s", 6)], "site_id string, repeats long")
+    got = {r.site_id: r for r in reports.coverage(df, repeats).collect()}
+    assert got["s"][4:] == (12, "2001, 2002", "11, 2", 7.5, "10-100") and str(got["s"].min_date) == "2001-11-03"
+    assert got["t"][4:] == (2, "2003", "5", None, "<10") and str(got["t"].max_date) == "2003-05-01"
 
 
 def test_landing_lag_finds_the_lag_that_99_percent_do_not_exceed(spark):
@@ -90,3 +101,27 @@ def test_other_target_datums_are_refused(spark):
     sites = spark.createDataFrame([("a", 1.0, 2.0, "NAD83")], "site_id string, lon double, lat double, datum string")
     with pytest.raises(ValueError, match="NAD27"):
         inventory.harmonize_datum(sites, target="NAD27")
+
+
+def test_similar_names_match_every_substring(spark):
+    """Against edit distances of all substrings, by dynamic programming."""
+    parameters = ["pH", "nitrate", "total dissolved solids", "p"]
+    names = [
+        "Nitrate as N", "Nitrite", "Nitrogen", "Temperature, water", "", "x", "Total disolved solid", "dissolved solids, total",
+        "TOTAL  DISSOLVED SOLIDS", "itrat", "nitr ate", "hp", "solids",
+    ]
+
+    def distance_within(pattern, text):
+        row = [0] * (len(text) + 1)  # a match may begin anywhere
+        for i, p in enumerate(pattern, 1):
+            new = [i]
+            for j, c in enumerate(text, 1):
+                new.append(min(row[j] + 1, new[j - 1] + 1, row[j - 1] + (p != c)))
+            row = new
+        return min(row)  # and end anywhere
+
+    want = {(p, v) for p in parameters for v in names if distance_within(p.lower(), v.lower()) <= -(-len(p) // 10)}
+    groups = spark.createDataFrame([(p, [p]) for p in parameters], "parameter string, char_names array<string>")
+    vocab = spark.createDataFrame([(v,) for v in names], "characteristic string")
+    got = vocabulary.similar_characteristics(groups, vocabulary.crosswalk(groups), vocab, parameters).collect()
+    assert {(r.parameter, r.characteristic) for r in got} == want and len(got) == len(want)

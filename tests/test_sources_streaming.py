@@ -3,6 +3,7 @@
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from limnos.operators import cleaning, formatting, units
@@ -65,7 +66,8 @@ def _raw(i, site, date, value, landed_day, comment=None):
             __import__("datetime").datetime(2024, 7, landed_day))
 
 
-def test_stream_restarted_between_waves_equals_batch(spark):
+@pytest.mark.parametrize("compact_every", [1, 10])
+def test_stream_restarted_between_waves_equals_batch(spark, compact_every):
     names = spark.createDataFrame([("temperature", "Temperature, water")], "parameter string, characteristic string")
     keys = spark.createDataFrame([("S-1", "Temperature, water"), ("S-2", "Temperature, water")], "site_id string, characteristic string")
     wave1 = [_raw(1, "S-1", "2001-01-01", "50", 1), _raw(2, "S-1", "2001-01-02", "", 1), _raw(3, "S-2", "2001-01-01", "41", 2),
@@ -74,22 +76,21 @@ def test_stream_restarted_between_waves_equals_batch(spark):
     wave2 = [_raw(5, "S-1", "2001-01-01", "40", 20), _raw(6, "S-2", "2001-02-01", "7", 21, "Not Recorded")]
     root = _folder(spark, "stream")
     spark.createDataFrame(wave1, RESULTS_SCHEMA).write.parquet(f"{root}/landing/wave=1")
-    run = stream.start(spark, f"{root}/landing/*", keys, names, f"{root}/store", f"{root}/checkpoint")
+    run = stream.start(spark, f"{root}/landing/*", keys, names, f"{root}/store", f"{root}/checkpoint", compact_every=compact_every)
     run.awaitTermination()
     spark.createDataFrame(wave2, RESULTS_SCHEMA).write.parquet(f"{root}/landing/wave=2")
-    run = stream.start(spark, f"{root}/landing/*", keys, names, f"{root}/store", f"{root}/checkpoint")
+    run = stream.start(spark, f"{root}/landing/*", keys, names, f"{root}/store", f"{root}/checkpoint", compact_every=compact_every)
     run.awaitTermination()
 
     batch_in = spark.createDataFrame(wave1 + wave2, RESULTS_SCHEMA).where(F.col("site_id") != "S-9")
     batch = units.clean_by_parameter(cleaning.clean_results(formatting.format_results(batch_in), names))
+    assert os.path.exists(f"{root.removeprefix('file:')}/store/table") == (compact_every == 1)
     streamed = stream.read_harmonized(spark, f"{root}/store", batch.columns)
     a, b = rows_of(streamed.toPandas()), rows_of(batch.toPandas())
     assert len(a) == 4 and same_rows(a, b)
 
 
 def test_portal_names_are_renamed(spark):
-    import pytest
-
     from limnos.sources.tables import PORTAL_RESULT_NAMES, read_portal_results, rename_columns
 
     header = list(PORTAL_RESULT_NAMES) + ["ActivityMediaName"]

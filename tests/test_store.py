@@ -2,11 +2,16 @@
 
 import uuid
 
+import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from limnos.operators.refresh import changed_partitions
+from limnos.plans import download
+from limnos.plans.datapull import DataPull, PullSettings
 from limnos.session import work_dir
 from limnos.sources.store import PartitionedStore
+from limnos.sources.tables import RESULTS_SCHEMA
 
 SCHEMA = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
 
@@ -40,3 +45,36 @@ def test_changed_partitions_against_multiset_difference(spark):
     present = {(g, c) for _, g, c, _ in cur}
     assert got == {(g, c, (g, c) in present) for g, c in groups}
     assert got == {("1", "pH", True), ("2", "pH", True), ("4", "DO", False)}
+
+
+PLAN = "site_id string, lat double, lon double, datum string, grid_id string, characteristic string, results_count long, download_grp string, pull_by_id boolean"
+
+
+def test_a_failed_batch_leaves_the_others_and_stops_later_stages(spark):
+    sites = spark.createDataFrame([], "site_id string, lon double, lat double")
+    plan = spark.createDataFrame([(f"S-{i}", 40.0, -120.0, "WGS84", "1", "pH", 1, f"1_{i}", True) for i in range(6)], PLAN)
+    row = {"org_id": "ORG", "start_date": "2001-01-01", "characteristic": "pH", "value": "7", "media": "Water"}
+    rows = [tuple({**row, "site_id": f"S-{i}"}.get(f.name) for f in RESULTS_SCHEMA) for i in range(7)]
+    results = spark.createDataFrame(rows, RESULTS_SCHEMA)
+    path = work_dir(spark, "fetch-test")
+    assert {r.site_id for r in download.fetch_batches(results, plan, sites, path).collect()} == {f"S-{i}" for i in range(6)}
+    broken = results.withColumn("value", F.when(F.col("site_id") == "S-3", F.raise_error(F.lit("made up for this test"))).otherwise(F.col("value")))
+    path = work_dir(spark, "fetch-test")
+    with pytest.raises(RuntimeError, match=r"\['1_3'\] failed"):
+        download.fetch_batches(broken, plan, sites, path)
+    stored = spark.read.option("recursiveFileLookup", True).schema(RESULTS_SCHEMA).parquet(path)
+    assert sorted(r.site_id for r in stored.collect()) == ["S-0", "S-1", "S-2", "S-4", "S-5"]
+
+
+def test_an_added_parameter_leaves_stored_rows_and_reruns_change_nothing(spark, data_root):
+    pull = lambda *parameters: DataPull(spark, f"{data_root}/sf0.001", PullSettings(parameters=parameters))
+    root = work_dir(spark, "add-test")
+    rows = lambda df: sorted(map(str, df.collect()))
+    before = rows(download.add_parameters(pull("temperature", "pH"), root))
+    after = rows(download.add_parameters(pull("temperature", "pH", "nitrate"), root))
+    assert len(after) > len(before) and set(before) <= set(after)
+    assert after == rows(pull("temperature", "pH", "nitrate").harmonized)
+    store = download.harmonized_store(spark, root, pull("pH").harmonized_schema)
+    versions = store.manifest().select("version").distinct().count()
+    assert rows(download.add_parameters(pull("temperature", "pH", "nitrate"), root)) == after
+    assert store.manifest().select("version").distinct().count() == versions == 2
