@@ -39,7 +39,7 @@ def shingle_sets(texts: list[bytes], words: int) -> tuple[np.ndarray, np.ndarray
     place = np.arange(n) - np.repeat(np.cumsum(count) - count, count)
     left = count[text] - place  # words from here to the text's end
     total = np.zeros(n, np.uint64)
-    for k in range(words):
+    for k in range(min(words, n)):
         total[: n - k] += np.where(left[: n - k] > k, h[k:], 0).astype(np.uint64) * _FACTORS[k]
     begins = (left >= words) | (place == 0)
     total, size = mix(total[begins]), np.bincount(text[begins], minlength=len(texts))
