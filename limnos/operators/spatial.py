@@ -10,7 +10,9 @@ test to the candidate pairs only. Layers must not contain a pole or cross the
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 from limnos import settings
 from limnos.functions import grid as G
 from limnos.functions import sphere as S
+from limnos.session import materialize
 
 # Bucket size in degrees for the ray-casting (containment) join.
 CONTAINMENT_BUCKET_DEG = 0.25
@@ -157,14 +160,8 @@ def _cell_size(radius_m: float, radius_earth: float) -> float:
     return max(0.05, 4.0 * S.metres_to_degrees(radius_m, radius_earth))
 
 
-def points_near_edges(
-    points: DataFrame,
-    edges: DataFrame,
-    radius_m: float,
-    keys: Sequence[str] = ("feature_id",),
-    radius_earth: float = settings.EARTH_RADIUS_M,
-) -> DataFrame:
-    """Distinct (lon, lat, *keys) where a point lies within radius_m of an edge's arc."""
+def _edges_within(points: DataFrame, edges: DataFrame, radius_m: float, keys: Sequence[str], radius_earth: float) -> DataFrame:
+    """(lon, lat, *keys, distance_m) of every distinct point and each edge within radius_m of it."""
     cell = _cell_size(radius_m, radius_earth)
     buckets = _distance_buckets(edges, radius_m, cell, radius_earth)
     pts = points.select("lon", "lat").where(F.col("lon").isNotNull() & F.col("lat").isNotNull()).distinct()
@@ -176,8 +173,52 @@ def points_near_edges(
     dist = S.point_arc_distance(F.col("p._px"), F.col("p._py"), F.col("p._pz"), "e.e_", radius_earth)
     cond = (F.col("p._cx") == F.col("e._cx")) & (F.col("p._cy") == F.col("e._cy")) & (dist <= radius_m)
     return p.join(e, cond, "inner").select(
-        F.col("p.lon").alias("lon"), F.col("p.lat").alias("lat"), *[F.col(f"e.{k}").alias(k) for k in keys]
-    ).distinct()
+        F.col("p.lon").alias("lon"), F.col("p.lat").alias("lat"), *[F.col(f"e.{k}").alias(k) for k in keys], dist.alias("distance_m")
+    )
+
+
+def points_near_edges(
+    points: DataFrame,
+    edges: DataFrame,
+    radius_m: float,
+    keys: Sequence[str] = ("feature_id",),
+    radius_earth: float = settings.EARTH_RADIUS_M,
+) -> DataFrame:
+    """Distinct (lon, lat, *keys) where a point lies within radius_m of an edge's arc."""
+    return _edges_within(points, edges, radius_m, keys, radius_earth).drop("distance_m").distinct()
+
+
+def nearest_lines(
+    points: DataFrame,
+    vertices: DataFrame,
+    tolerance_m: float = 1.0,
+    first_radius_m: float = 1000.0,
+    radius_earth: float = settings.EARTH_RADIUS_M,
+) -> DataFrame:
+    """The nearest stream line of each distinct point, however far: (lon, lat, comid, stream_order, distance_m).
+
+    `distance_m` is the least distance to any line. Lines up to tolerance_m farther count
+    as equally near; of these the highest stream order wins, NULL lowest, then the lowest
+    comid. Points are searched within a radius that grows eightfold for those that found
+    nothing, so most points meet only the edges around them. Points without coordinates are
+    left out; without any line, the line's columns are NULL.
+    """
+    line = ("comid", "stream_order")
+    edges = materialize(polyline_edges(vertices, line), "stream-edges")
+    left = materialize(points.select("lon", "lat").where(F.col("lon").isNotNull() & F.col("lat").isNotNull()).distinct(), "stream-points")
+    here, found, radius = Window.partitionBy("lon", "lat"), [], first_radius_m
+    while radius < 8 * math.pi * radius_earth and not left.isEmpty():
+        lines = _edges_within(left, edges, radius + tolerance_m, line, radius_earth).groupBy("lon", "lat", *line).agg(F.min("distance_m").alias("_line_m"))
+        lines = lines.withColumn("distance_m", F.min("_line_m").over(here)).where(
+            (F.col("distance_m") <= radius) & (F.col("_line_m") <= F.col("distance_m") + tolerance_m)
+        )
+        order = F.struct(F.col("stream_order").isNotNull(), "stream_order", -F.col("comid"))
+        best = lines.groupBy("lon", "lat").agg(*[F.max_by(c, order).alias(c) for c in line], F.first("distance_m").alias("distance_m"))
+        found.append(materialize(best, "nearest-lines"))
+        left = materialize(left.join(found[-1], ["lon", "lat"], "left_anti"), "stream-points")
+        radius *= 8
+    nothing = left.select("lon", "lat", *[F.lit(None).cast(t).alias(c) for c, t in (("comid", "long"), ("stream_order", "int"), ("distance_m", "double"))])
+    return reduce(DataFrame.union, [*found, nothing])
 
 
 def points_in_or_near_polygons(
@@ -232,6 +273,17 @@ def global_grid(spark: SparkSession, cell: tuple[float, float] = settings.GRID_C
     )
 
 
+def sites_per_cell(grid: DataFrame, sites: DataFrame, cell: tuple[float, float] = settings.GRID_CELL) -> DataFrame:
+    """Every cell of the grid with the number of distinct sites in it (n_sites).
+
+    A cell holds its west and south border; longitude 180 and latitude 90 belong to the
+    last column and row. Sites without coordinates or outside the globe count nowhere.
+    """
+    known = sites.where(F.col("lon").between(-180, 180) & F.col("lat").between(-90, 90))
+    counts = known.groupBy(G.cell_id(F.col("lon"), F.col("lat"), *cell).alias("grid_id")).agg(F.count_distinct("site_id").alias("n_sites"))
+    return grid.join(counts, "grid_id", "left").fillna(0, ["n_sites"])
+
+
 def _cell_bounds(col: Column, row: Column, width: float, height: float, nx: int) -> dict[str, Column]:
     return {
         "grid_id": (row * nx + col + 1).cast("string"),

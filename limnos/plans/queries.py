@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from limnos import settings
 from limnos.operators import (
     batching,
     cleaning,
@@ -127,6 +128,19 @@ def dissolve_flowlines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.dissolve_flowlines(Tables(spark, data_dir).flowlines)
 
 
+def global_grid(spark: SparkSession, data_dir: str, cell: tuple[float, float] = settings.GRID_CELL) -> DataFrame:
+    """The cells by which portal requests are split, with the number of known sites in each."""
+    return spatial.sites_per_cell(spatial.global_grid(spark, cell), Tables(spark, data_dir).wq_sites, cell)
+
+
+def nearest_streams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each area site's nearest stream line, with its order and distance."""
+    pull = DataPull(spark, data_dir)
+    sites = pull.area_inventory.select("site_id", "lon", "lat").distinct()
+    near = spatial.nearest_lines(sites, pull.t.flowlines)
+    return sites.join(near, ["lon", "lat"]).select("site_id", "lon", "lat", "comid", "stream_order", "distance_m")
+
+
 def layer_extent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bounding boxes of the geometry layers and their features."""
     t = Tables(spark, data_dir)

@@ -3,6 +3,8 @@
 import math
 import random
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from limnos.operators import inventory, spatial
@@ -114,3 +116,51 @@ def test_cells_within_a_distance_of_the_area(spark):
     assert corners(1000) == {(-114.0, 38.0), (-112.0, 38.0)}
     assert corners(1300) == {(-114.0, 38.0), (-112.0, 38.0), (-114.0, 40.0)}
     assert corners(5000) == {(-114.0, 38.0), (-112.0, 38.0), (-114.0, 40.0), (-112.0, 40.0)}
+
+
+def test_each_site_has_one_cell_of_the_global_grid(spark):
+    sites = spark.createDataFrame(
+        [("a", -112.0, 41.0), ("a", -112.0, 41.0), ("b", -110.0, 40.0), ("c", 180.0, 90.0), ("d", -180.0, -90.0), ("e", None, 1.0), ("f", 180.5, 0.0)],
+        "site_id string, lon double, lat double",
+    )
+    cells = {r.grid_id: r for r in spatial.sites_per_cell(spatial.global_grid(spark), sites).collect()}
+    assert len(cells) == 16200
+    assert {k: r.n_sites for k, r in cells.items() if r.n_sites} == {"11735": 1, "11736": 1, "16200": 1, "1": 1}
+    assert tuple(cells["11735"])[1:] == (-112.0, 40.0, -110.0, 42.0, 1)
+    with pytest.raises(ValueError, match="180"):
+        spatial.global_grid(spark, (7.0, 2.0))
+
+
+def test_nearest_lines_against_all_lines(spark):
+    """Against the distance to densely sampled lines; one point is far from all of them."""
+    rng = random.Random(5)
+    lines = {i: [(-112 + rng.uniform(-1, 1), 41 + rng.uniform(-1, 1)) for _ in range(4)] for i in range(12)}
+    rows = [(i, 100 + i, i % 7 or None, 0, k, *p) for i, line in lines.items() for k, p in enumerate(line)]
+    vertices = spark.createDataFrame(rows, "feature_id long, comid long, stream_order int, part int, seq int, lon double, lat double")
+    points = [(-112 + rng.uniform(-1, 1), 41 + rng.uniform(-1, 1)) for _ in range(60)] + [(-90.0, 30.0)]
+    got = spatial.nearest_lines(spark.createDataFrame(points, "lon double, lat double"), vertices).collect()
+
+    def vector(lon, lat):
+        lon, lat = np.radians(lon), np.radians(lat)
+        return np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], -1)
+
+    def distance(point, line):
+        t = np.linspace(0, 1, 20001)[:, None]
+        ends = [vector(*p) for p in line]
+        arcs = np.concatenate([a * (1 - t) + b * t for a, b in zip(ends, ends[1:])])
+        arcs /= np.linalg.norm(arcs, axis=1)[:, None]
+        return 2 * 6371010 * np.arcsin(np.linalg.norm(arcs - vector(*point), axis=1).min() / 2)
+
+    assert len(got) == len(points)
+    for r in got:
+        far = {100 + i: distance((r.lon, r.lat), line) for i, line in lines.items()}
+        assert abs(r.distance_m - min(far.values())) < 2 and far[r.comid] < min(far.values()) + 3
+
+
+def test_where_streams_meet_the_higher_order_wins(spark):
+    rows = [(1, 7, 2, 0, 0, -112.0, 41.0), (1, 7, 2, 0, 1, -112.0, 41.1), (2, 5, None, 0, 0, -112.0, 41.0), (2, 5, None, 0, 1, -112.1, 41.0),
+            (3, 9, 4, 0, 0, -112.0, 41.0), (3, 9, 4, 0, 1, -111.9, 41.0), (4, 8, 4, 0, 0, -112.0, 41.0), (4, 8, 4, 0, 1, -112.0, 40.9)]
+    vertices = spark.createDataFrame(rows, "feature_id long, comid long, stream_order int, part int, seq int, lon double, lat double")
+    point = spark.createDataFrame([(-112.0, 41.0)], "lon double, lat double")
+    assert [tuple(r)[2:] for r in spatial.nearest_lines(point, vertices).collect()] == [(8, 4, pytest.approx(0, abs=1e-6))]
+    assert [tuple(r)[2:] for r in spatial.nearest_lines(point, vertices.limit(0)).collect()] == [(None, None, None)]
