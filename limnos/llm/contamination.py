@@ -8,7 +8,7 @@ be a name or not, so every text is compared both ways.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,10 @@ from limnos.llm.words import blocks, hash_words, mix
 from limnos.session import materialize
 
 WINDOW = 8
+#: A window with fewer plain words than this is no template: its own numbers and names must stand in the document.
+PLAIN_WORDS = 3
+#: Items shorter than a window are searched for as they stand, from this many words on.
+SHORTEST = 4
 FILTER_SIZE = 1 << 24  # flags, addressed by a key's upper 24 bits
 #: Units that may follow a number.
 UNITS = (
@@ -47,10 +51,10 @@ def _unit_hashes() -> np.ndarray:
 _UNIT_HASHES = _unit_hashes()
 
 
-def _templates(texts: list[bytes]) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
-    """Template hashes and placeholder values (0 for other words) of a block's tokens, and their text numbers.
+def _templates(texts: list[bytes]) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray, np.ndarray]:
+    """Template hashes and placeholder values (0 for other words) of a block's tokens, their own hashes and text numbers.
 
-    They come twice: with the capitalised words that begin a sentence as plain words, and
+    The first two come twice: with the capitalised words that begin a sentence as plain words, and
     as names. Values of numbers and units are odd, those of names even.
     """
     data = np.frombuffer(b"\n" + b"\n".join(texts) + b"\n", np.uint8)
@@ -73,40 +77,52 @@ def _templates(texts: list[bytes]) -> tuple[list[tuple[np.ndarray, np.ndarray]],
         token = np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], value)
         readings.append((token, np.where(number | name | unit, slot, np.uint64(0))))
     bounds = np.cumsum([len(t) + 1 for t in texts])
-    return readings, np.searchsorted(bounds, starts, side="right")
+    return readings, value, np.searchsorted(bounds, starts, side="right")
 
 
-def template_windows(table: DataFrame, id_column: str, wanted: np.ndarray | None = None) -> DataFrame:
+def _window_keys(token: np.ndarray, length: int) -> np.ndarray:
+    n = len(token) - length + 1
+    key = np.full(n, length, np.uint64)
+    for i in range(length):
+        key += token[i : i + n] * _WEIGHTS[i]
+    return mix(key)
+
+
+def template_windows(table: DataFrame, id_column: str, wanted: np.ndarray | None = None, lengths: Sequence[int] = ()) -> DataFrame:
     """(id, at, reading, key, slots) per window of WINDOW template tokens; slots are the placeholder values as `_templates` gives them.
 
-    With `wanted`, a table of FILTER_SIZE flags, only windows whose key may be wanted are returned.
+    Without `wanted`, a text of SHORTEST words or more that is shorter than that is a window
+    of its own. With it, a table of FILTER_SIZE flags, only windows whose key may be wanted
+    are returned, also those of the given shorter lengths.
     """
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, texts = batch.column("id"), batch.column("text").to_pylist()
             for a, b in blocks(texts):
-                readings, text = _templates(texts[a:b])
-                n = len(text) - WINDOW + 1
-                if n <= 0:
-                    continue
-                whole = text[:n] == text[WINDOW - 1 :]
-                for reading, (token, slot) in enumerate(readings):
-                    key = np.zeros(n, np.uint64)
-                    for i in range(WINDOW):
-                        key += token[i : i + n] * _WEIGHTS[i]
-                    key = mix(key)
-                    at = np.flatnonzero(whole if wanted is None else whole & wanted[(key >> np.uint64(40)).astype(np.int64)])
-                    first = np.searchsorted(text, text[at])
-                    slots = np.lib.stride_tricks.sliding_window_view(slot, WINDOW)[at].ravel().view(np.int64)
-                    yield pa.record_batch(
-                        [
-                            ids.take(pa.array(text[at] + a)), pa.array((at - first).astype(np.int32)),
-                            pa.array(np.full(len(at), reading, np.int32)), pa.array(key[at].view(np.int64)),
-                            pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1, dtype=np.int32) * WINDOW), pa.array(slots)),
-                        ],
-                        ["id", "at", "reading", "key", "slots"],
-                    )
+                readings, value, text = _templates(texts[a:b])
+                words = np.bincount(text, minlength=b - a)
+                for length in (*(range(SHORTEST, WINDOW) if wanted is None else lengths), WINDOW):
+                    if len(text) < length:
+                        continue
+                    whole, own = text[: len(text) - length + 1] == text[length - 1 :], _window_keys(value, length)
+                    if wanted is None and length < WINDOW:
+                        whole &= words[text[: len(whole)]] == length
+                    for reading, (token, slot) in enumerate(readings if length == WINDOW else [(value, np.zeros_like(value))]):
+                        plain = np.concatenate([[0], np.cumsum(slot == 0)])
+                        few = plain[length:] - plain[:-length] < PLAIN_WORDS
+                        key = np.where(few, own, _window_keys(token, length))
+                        at = np.flatnonzero(whole if wanted is None else whole & wanted[(key >> np.uint64(40)).astype(np.int64)])
+                        first = np.searchsorted(text, text[at])
+                        slots = np.lib.stride_tricks.sliding_window_view(slot, length)[at].ravel().view(np.int64)
+                        yield pa.record_batch(
+                            [
+                                ids.take(pa.array(text[at] + a)), pa.array((at - first).astype(np.int32)),
+                                pa.array(np.full(len(at), reading, np.int32)), pa.array(key[at].view(np.int64)),
+                                pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1, dtype=np.int32) * length), pa.array(slots)),
+                            ],
+                            ["id", "at", "reading", "key", "slots"],
+                        )
 
     texts = table.where("text is not null").select(F.col(id_column).cast("long").alias("id"), F.col("text").cast("binary").alias("text"))
     return texts.mapInArrow(windows, "id long, at int, reading int, key long, slots array<long>")
@@ -136,17 +152,19 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5)
     An item counts as found if at least `min_share` of its template windows stand in the
     document, in order, with placeholder values that correspond to its own. Returns
     doc_id, item_id, matched_windows, item_windows and `changed` (some value differs from
-    the item's). Items of fewer than WINDOW words are too short to tell a leak from
-    chance and match nothing; NULL texts have no windows. Repeated rows give one pair.
+    the item's). Items of fewer than WINDOW words must stand in the document word for word;
+    those of fewer than SHORTEST cannot tell a leak from chance and match nothing. NULL
+    texts have no windows. Repeated rows give one pair.
     """
     items = materialize(template_windows(benchmark, "item_id").distinct(), "benchmark-windows")
     wanted = np.zeros(FILTER_SIZE, bool)  # a filter of fixed size; the join below is exact
     for row in items.select(F.shiftrightunsigned("key", 40).alias("i")).distinct().toLocalIterator():
         wanted[row["i"]] = True
 
-    found = template_windows(docs, "doc_id", wanted).withColumnsRenamed({"id": "doc_id", "at": "place", "slots": "values"})
+    lengths = [r[0] for r in items.select(F.size("slots")).distinct().collect() if r[0] < WINDOW]  # a few numbers
+    found = template_windows(docs, "doc_id", wanted, lengths).withColumnsRenamed({"id": "doc_id", "at": "place", "slots": "values"})
     totals = items.groupBy("id").agg(F.countDistinct("at").alias("item_windows"))
-    tokens = F.arrays_zip(F.sequence("at", F.col("at") + WINDOW - 1).alias("i"), F.col("slots").alias("slot"), F.col("values").alias("value"))
+    tokens = F.arrays_zip(F.sequence("at", F.col("at") + F.size("slots") - 1).alias("i"), F.col("slots").alias("slot"), F.col("values").alias("value"))
     aligned = (
         found.join(items, ["key", "reading"])
         .groupBy("doc_id", "id", "reading", (F.col("place") - F.col("at")).alias("shift"))
@@ -165,8 +183,10 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5)
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of `docs` in which no benchmark item was found."""
-    return docs.join(leaked_items(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")
+    """The rows of `docs` in which no benchmark item was found, those without a doc_id included."""
+    row = F.xxhash64("doc_id", "text")
+    leaks = leaked_items(docs.select(row.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("leaked_row")).distinct()
+    return docs.join(leaks, row == F.col("leaked_row"), "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

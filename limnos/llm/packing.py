@@ -16,7 +16,7 @@ from limnos.session import materialize
 
 CAPACITY = 2048
 SALTS = 64
-_TEXTS = 1024
+_TEXTS = 4096
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 0, capacity: int = CAPACITY, keep_ids: bool = False) -> DataFrame:

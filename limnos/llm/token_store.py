@@ -26,7 +26,7 @@ from limnos.session import work_dir
 
 SHARD_IDS = 1 << 22
 SAMPLE = 256
-_TEXTS = 1024
+_TEXTS = 4096
 
 
 @dataclass

@@ -155,3 +155,19 @@ def test_leaks_are_found_when_values_merge_split_or_change_once(spark):
     docs = _odd(spark, [(1, merged), (2, split), (3, item.format(12, 3).replace("Joan", "Lucy", 1))])
     found = {(r.doc_id, r.item_id) for r in contamination.leaked_items(docs, benchmark).collect()}
     assert {(1, 1), (2, 2), (3, 1)} <= found
+
+
+def test_lists_of_numbers_and_short_items_leak_only_word_for_word(spark):
+    items = {1: "2 3 5 7 11 13 17 19 23 29 what comes next", 2: "Name the largest moon of Saturn", 3: "Who knows"}
+    texts = {
+        10: "Monthly sales were 410 395 377 502 618 440 391 287 305 512 in all shops.",
+        11: "A riddle: 2 3 5 7 11 13 17 19 23 29 what comes next?",
+        12: "They asked us to name the largest moon of Saturn, twice.",
+        13: "They asked us to name the largest moon of Jupiter. Who knows?",
+    }
+    docs = spark.createDataFrame([*texts.items(), (None, texts[12]), (None, texts[13])], DOCS.split(", source")[0])
+    benchmark = spark.createDataFrame([*items.items()], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.changed) for r in contamination.leaked_items(docs, benchmark).collect()}
+    assert found == {(11, 1, False), (12, 2, False), (None, 2, False)}
+    kept = contamination.without_leaks(docs, benchmark).collect()
+    assert sorted(str(r.doc_id) for r in kept) == ["10", "13", "None"] and texts[13] in [r.text for r in kept if r.doc_id is None]

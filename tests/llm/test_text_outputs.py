@@ -30,7 +30,6 @@ def test_word_cache_equals_the_tokenizer(name, monkeypatch):
     texts += ["".join(r.choices("ab'1 .\n\té ", k=r.randint(1, 60))) for _ in range(3000)]
     texts += ["".join(r.choices("aB_½.,\n '\u0301\u3000Σ", k=r.randint(1, 90))) for _ in range(3000)]
     plain = Tokenizer.from_file(tokenizer_path(name))
-    plain.encode_special_tokens = True
     cache = WordCache(tokenizer_path(name))
     got = [ids for i in range(0, len(texts), 100) for ids in cache.encode(pa.array(texts[i : i + 100], pa.string()))]
     for text, ids in zip(texts, got):
