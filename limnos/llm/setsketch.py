@@ -144,8 +144,12 @@ def _read(sets: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Links among candidate pairs: likely by their registers, then compared in full."""
-    side = lambda name: sets.select(F.col("node").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in ("n", "registers", "text_1", "text_2")])
-    close = pairs.join(side("b"), "b").join(side("a"), "a").where(_plausible(percent)("a_registers", "b_registers", "a_n", "b_n"))
+    # Written first, so that the registers of sets without a candidate are not shuffled.
+    nodes = materialize(pairs.select("a").union(pairs.select("b")).distinct().toDF("node"), "candidate-nodes")
+    sets = materialize(sets.select("node", "n", "registers", "text_1", "text_2").join(nodes, "node"), "candidate-sets")
+    side = lambda name: sets.select(F.col("node").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in sets.columns if c != "node"])
+    sizes = 100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n")
+    close = pairs.join(side("b"), "b").join(side("a"), "a").where(sizes).where(_plausible(percent)("a_registers", "b_registers", "a_n", "b_n"))
     close = materialize(close.drop("a_registers", "b_registers"), "likely-pairs")
     read = _read(close.select("a_text_1", "a_text_2").union(close.select("b_text_1", "b_text_2")).toDF("text_1", "text_2"), texts)
     for x in "ba":
@@ -197,12 +201,12 @@ def _similar_sets(sets: DataFrame, texts: DataFrame, words: int, percent: int) -
     """
     width = 2 * ROWS
     keys = [F.xxhash64(F.lit(i), F.substring("registers", width * i + 1, width)) for i in range(BANDS)]
-    keyed = materialize(sets.select("node", "n", F.explode(F.array(*keys)).alias("key")), "band-keys")
-    chosen = F.min(F.struct(F.xxhash64("key", "node"), "node", "n")).alias("pivot")  # another set in every band
-    pivots = materialize(keyed.groupBy("key").agg(F.count("*").alias("size"), chosen).where("size > 1").select("key", "pivot"), "band-pivots")
-    members = materialize(keyed.join(pivots, "key").select("key", "node", "n", F.col("pivot.node").alias("pivot"), F.col("pivot.n").alias("m")), "band-members")
-    alike = (F.col("node") != F.col("pivot")) & (100 * F.least("n", "m") >= percent * F.greatest("n", "m"))
-    pairs = members.where(alike).select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
+    keyed = materialize(sets.select("node", F.explode(F.array(*keys)).alias("key")), "band-keys")
+    turned = lambda node: F.col(node).bitwiseXOR(F.xxhash64("key"))  # so that every band has another least set
+    pivots = keyed.groupBy("key").agg(F.count("*").alias("size"), F.min(turned("node")).alias("least")).where("size > 1")
+    pivots = materialize(pivots.select("key", turned("least").alias("pivot")), "band-pivots")
+    members = materialize(keyed.join(pivots, "key"), "band-members")
+    pairs = members.where("node <> pivot").select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
     links = _confirmed(materialize(pairs, "pivot-pairs"), sets, texts, words, percent)
 
     components = materialize(connected_components(links), "pivot-components")
