@@ -1,11 +1,11 @@
-"""Text scores under a hashed maximum-entropy language model.
+"""Text scores under a hashed maximum-entropy language model with a class-factored softmax.
 
-A word is predicted by the words before it through a binary tree over the vocabulary:
-every branching is log-linear in features of the context (the last word, the last two,
-and the words two and three back), on top of the branches' shares of all words. Words
+A word is predicted by the words before it: first its class, then a class within that one,
+down to the word. Every choice is a softmax over the classes' shares of all words and the
+weights of the context's features (the last word, the word before it, and both). Words
 seen often are leaves of their own; all others share a leaf by their last two bytes, so
 unseen words have a leaf too, and divide it by their counts. Leaves are ordered by those
-bytes, so that words of like endings part late.
+bytes, so that words of like endings share classes.
 """
 
 from __future__ import annotations
@@ -30,6 +30,9 @@ MIN_WEIGHTS, MAX_WEIGHTS = 1 << 16, 1 << 23
 MAX_KNOWN = 1 << 19
 _END, _START = mix(np.array([1, 2], np.uint64))
 _BATCH = 1 << 9
+#: Classes at every choice.
+WIDTH = 16
+_ONES = np.ones(WIDTH, np.float32)
 _PARTS = 64
 
 
@@ -50,48 +53,53 @@ def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _context(h: np.ndarray, number: np.ndarray) -> np.ndarray:
     """Hashed features of every token's context, one row a feature."""
     back = []
-    for k in (1, 2, 3):
+    for k in (1, 2):
         b = np.full(len(h), _START, np.uint64)
         b[k:] = np.where(number[k:] == number[:-k], h[:-k], _START)
         back.append(b)
-    return np.stack([mix(back[0]), mix(back[1] + np.uint64(1)), mix(back[2] + np.uint64(2)), mix(back[0] * np.uint64(3) + back[1])])
+    return np.stack([mix(back[0]), mix(back[1] + np.uint64(1)), mix(back[0] * np.uint64(3) + back[1])])
 
 
 @dataclass
-class Tree:
-    """A binary tree over leaves in order, split where both sides weigh about the same."""
+class Classes:
+    """Leaves in order, in nested classes: up to WIDTH of about equal weight at every choice."""
 
-    splits: np.ndarray  # first leaf on the right, per node
-    children: np.ndarray  # left and right node, or -1 for a leaf
-    odds: np.ndarray  # log of the right side's weight over the left's
+    first: np.ndarray  # per leaf, where its choices start; one more at the end
+    choices: np.ndarray  # the choices on the way to every leaf
+    taken: np.ndarray  # which class is taken at each
+    shares: np.ndarray  # log share of every class of a choice, one row a choice
 
     @classmethod
-    def over(cls, sizes: np.ndarray) -> Tree:
-        total = np.concatenate([[0.0], np.cumsum(sizes)])
-        low, high = np.array([0]), np.array([len(sizes)])
-        splits, children, odds, n = [], [], [], 0
-        if len(sizes) < 2:
-            return cls(np.zeros(0, int), np.zeros((0, 2), int), np.zeros(0, np.float32))
+    def over(cls, sizes: np.ndarray) -> Classes:
+        total, step = np.concatenate([[0.0], np.cumsum(sizes)]), np.arange(WIDTH + 1)
+        low, high, n = np.array([0])[: len(sizes) > 1], np.array([len(sizes)])[: len(sizes) > 1], 0
+        leaves, choices, taken, shares = ([np.zeros(0, int)] for _ in range(4))
+        shares[0] = np.zeros((0, WIDTH), np.float32)
         while len(low):
-            split = np.clip(np.searchsorted(total, (total[low] + total[high]) / 2), low + 1, high - 1)
-            ends = np.stack([np.column_stack([low, split]), np.column_stack([split, high])], axis=1).reshape(-1, 2)
-            inner = ends[:, 1] - ends[:, 0] > 1
+            low, high = low[:, None], high[:, None]
+            cuts = np.searchsorted(total, total[low] + (total[high] - total[low]) * step / WIDTH)
+            cuts = np.maximum.accumulate(np.maximum(cuts - step, low), axis=1) + step  # no class is empty
+            cuts = np.minimum(np.minimum(cuts, np.maximum(high - WIDTH + step, low + step)), high)  # unless leaves run out
+            weight = np.diff(total[cuts], axis=1)
+            shares.append(np.log(np.maximum(weight / weight.sum(1, keepdims=True), 1e-30)).astype(np.float32))
+            width = np.diff(cuts, axis=1).ravel()
+            below = np.repeat(np.arange(len(width)), width)
+            leaves.append(np.concatenate([np.arange(a, b) for a, b in zip(low[:, 0], high[:, 0])]))
+            choices.append(n + below // WIDTH)
+            taken.append(below % WIDTH)
             n += len(low)
-            splits.append(split)
-            children.append(np.where(inner, n + np.cumsum(inner) - 1, -1).reshape(-1, 2))
-            odds.append(np.log((total[high] - total[split]) / (total[split] - total[low])))
-            low, high = ends[inner].T
-        return cls(np.concatenate(splits), np.concatenate(children), np.concatenate(odds).astype(np.float32))
+            low, high = cuts[:, :-1].ravel()[width > 1], cuts[:, 1:].ravel()[width > 1]
+        leaves = np.concatenate(leaves)
+        order = np.argsort(leaves, kind="stable")
+        first = np.concatenate([[0], np.cumsum(np.bincount(leaves, minlength=len(sizes)))]).astype(np.int32)
+        return cls(first, np.concatenate(choices)[order].astype(np.int32), np.concatenate(taken)[order].astype(np.int8), np.concatenate(shares))
 
     def paths(self, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Every branching on the way to the leaves: place in `leaves`, node, whether it goes right."""
-        at, node, steps = np.arange(len(leaves) if len(self.splits) else 0), np.zeros(len(leaves) if len(self.splits) else 0, int), []
-        while len(at) or not steps:
-            right = leaves[at] >= self.splits[node]
-            steps.append((at, node, right))
-            below = self.children[node, right.astype(int)]
-            at, node = at[below >= 0], below[below >= 0]
-        return tuple(map(np.concatenate, zip(*steps)))
+        """Every choice on the way to the leaves: place in `leaves`, choice, class taken."""
+        depth = self.first[leaves + 1] - self.first[leaves]
+        at = np.repeat(np.arange(len(leaves)), depth)
+        step = np.arange(len(at)) + np.repeat(self.first[leaves] - np.cumsum(depth) + depth, depth)
+        return at, self.choices[step], self.taken[step]
 
 
 @dataclass
@@ -103,7 +111,7 @@ class Vocabulary:
     leaves: np.ndarray  # of the known words
     tails: np.ndarray  # leaf of each pair of last bytes
     log_sizes: np.ndarray  # log10 of each leaf's tokens + distinct words + 1
-    tree: Tree
+    classes: Classes
 
     def leaf(self, h: np.ndarray, tail: np.ndarray) -> np.ndarray:
         if not len(self.hashes):
@@ -112,33 +120,36 @@ class Vocabulary:
         return np.where(self.hashes[at] == h, self.leaves[at], self.tails[tail])
 
 
-def _branchings(tree: Tree, weights: np.ndarray, context: np.ndarray, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Of every branching on the way to the leaves: place, whether it goes right, log odds of right, and the weights used."""
-    at, node, right = tree.paths(leaves)
-    shift = np.uint64(65 - len(weights).bit_length())
-    mixed = (context[:, at] ^ mix(node.astype(np.uint64) + np.uint64(1))) * np.uint64(0x9E3779B97F4A7C15)
-    used = (mixed >> shift).astype(np.int64)
-    return at, right, tree.odds[node] + weights[used].sum(0), used
+def _choose(classes: Classes, weights: np.ndarray, context: np.ndarray, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of every choice on the way to the leaves: place, class taken, probabilities of all its classes, and the rows of weights used."""
+    at, choice, taken = classes.paths(leaves)
+    mixed = (context[:, at] ^ mix(choice.astype(np.uint64) + np.uint64(1))) * np.uint64(0x9E3779B97F4A7C15)
+    rows = (mixed >> np.uint64(65 - len(weights).bit_length())).astype(np.int64)
+    odds = classes.shares.take(choice, axis=0)
+    for row in rows:
+        odds += weights.take(row, axis=0)
+    odds = np.exp(np.minimum(odds, 60, out=odds), out=odds)
+    odds /= (odds @ _ONES)[:, None]
+    return at, taken, odds, rows
 
 
-def _log_probabilities(tree: Tree, weights: np.ndarray, context: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+def _log_probabilities(classes: Classes, weights: np.ndarray, context: np.ndarray, leaves: np.ndarray) -> np.ndarray:
     """Natural log probability of each token's leaf."""
-    at, right, odds, _ = _branchings(tree, weights, context, leaves)
-    return -np.bincount(at, np.logaddexp(0, np.where(right, -odds, odds)), minlength=len(leaves))
+    at, taken, p, _ = _choose(classes, weights, context, leaves)
+    return np.bincount(at, np.log(np.maximum(p[np.arange(len(p)), taken], 1e-30)), minlength=len(leaves))
 
 
-def _descend(tree: Tree, weights: np.ndarray, memory: np.ndarray, sums: np.ndarray, context: np.ndarray, leaves: np.ndarray, rate: float) -> None:
-    """One gradient update on a batch, with steps scaled by each weight's past gradients; `sums` is all zero before and after."""
-    _, right, odds, used = _branchings(tree, weights, context, leaves)
-    error = (1 / (1 + np.exp(-np.clip(odds, -30, 30))) - right).astype(np.float32)
-    for row in used:
-        np.add.at(sums, row, error)
-    used = used.ravel()
-    gradient = sums[used]  # the same for every use of a weight, so the assignments below agree
-    past = memory[used] + gradient * gradient
-    memory[used] = past
-    weights[used] -= rate * gradient / np.sqrt(past + 1)
-    sums[used] = 0
+def _descend(classes: Classes, weights: np.ndarray, memory: np.ndarray, context: np.ndarray, leaves: np.ndarray, rate: float) -> None:
+    """One gradient update on a batch, with steps scaled by the past gradients of each row of weights."""
+    _, taken, error, rows = _choose(classes, weights, context, leaves)
+    if not len(error):
+        return
+    error[np.arange(len(error)), taken] -= 1
+    size = (error * error) @ _ONES
+    for row in rows:  # one that occurs more than once takes its last gradient
+        past = memory.take(row) + size
+        memory[row] = past
+        weights[row] = weights.take(row, axis=0) - error * (rate / np.sqrt(past + 1))[:, None]
 
 
 def count_words(training: DataFrame) -> DataFrame:
@@ -198,45 +209,48 @@ def learn_vocabulary(words: DataFrame) -> Vocabulary:
     tails[shared_ends] = place[single.sum() : -1]
     leaves = tails[ends]
     leaves[single] = place[: single.sum()]
-    return Vocabulary(hashes, counts, leaves, tails, np.log10(sizes[order]), Tree.over(sizes[order]))
+    return Vocabulary(hashes, counts, leaves, tails, np.log10(sizes[order]), Classes.over(sizes[order]))
 
 
 def train(training: DataFrame, vocabulary: Vocabulary, tokens: int, rate: float = 0.3) -> np.ndarray:
     """Weights from one pass of gradient updates in every partition, averaged by the gradients seen."""
     context = training.sparkSession.sparkContext
     shared = context.broadcast(vocabulary)
-    size = min(MAX_WEIGHTS, max(MIN_WEIGHTS, 1 << (4 * tokens).bit_length()))
+    size = min(MAX_WEIGHTS, max(MIN_WEIGHTS, 1 << (4 * tokens).bit_length())) // WIDTH
     step = size // _PARTS
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, memory, sums = (np.zeros(size, np.float32) for _ in range(3))
+        weights, memory = np.zeros((size, WIDTH), np.float32), np.zeros(size, np.float32)
         for batch in batches:
             texts = batch.column(0).to_pylist()
             for a, b in blocks(texts):
                 h, tail, number = _tokens(texts[a:b])
                 features, leaves = _context(h, number), shared.value.leaf(h, tail)
                 for i in range(0, len(h), _BATCH):
-                    _descend(shared.value.tree, weights, memory, sums, features[:, i : i + _BATCH], leaves[i : i + _BATCH], rate)
+                    _descend(shared.value.classes, weights, memory, features[:, i : i + _BATCH], leaves[i : i + _BATCH], rate)
         if memory.any():
             for i in range(_PARTS):
                 part = slice(i * step, (i + 1) * step)
-                table = np.stack([weights[part] * memory[part], memory[part]]).astype("<f4")
-                yield pa.record_batch([pa.array([i], pa.int32()), pa.array([table.tobytes()])], ["part", "sums"])
+                yield pa.record_batch([pa.array([i], pa.int32()), pa.array([weights[part].astype("<f2").tobytes()]), pa.array([memory[part].astype("<f4").tobytes()])], names)
 
     def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[int, np.ndarray] = {}
+        totals: dict[int, list[np.ndarray]] = {}
         for batch in batches:
-            for part, sums in zip(batch.column(0).to_pylist(), batch.column(1)):
-                totals[part] = totals.get(part, 0) + np.frombuffer(sums.as_py(), "<f4").reshape(2, step)
+            for part, own, seen in zip(*(column.to_pylist() for column in batch.columns)):
+                seen = np.frombuffer(seen, "<f4")[:, None]
+                total = totals.setdefault(part, [np.zeros((step, WIDTH), np.float32), np.zeros((step, 1), np.float32)])
+                total[0] += np.frombuffer(own, "<f2").reshape(step, WIDTH) * seen
+                total[1] += seen
         for part, (total, seen) in totals.items():
-            yield pa.record_batch([pa.array([part], pa.int32()), pa.array([(total / np.maximum(seen, 1e-9)).astype("<f4").tobytes()])], ["part", "sums"])
+            mean = (total / np.maximum(seen, 1e-9)).astype("<f2")
+            yield pa.record_batch([pa.array([part], pa.int32()), pa.array([mean.tobytes()]), pa.array([b""])], names)
 
-    kind = "part int, sums binary"
+    names, kind = ["part", "weights", "seen"], "part int, weights binary, seen binary"
     # As many tables as tasks run at once: each is as large as the model.
     trained = training.select("text").coalesce(context.defaultParallelism).mapInArrow(descend, kind)
-    weights = np.zeros(size, np.float32)
-    for part, values in trained.repartition(_PARTS, "part").mapInArrow(average, kind).collect():  # _PARTS rows
-        weights[part * step : (part + 1) * step] = np.frombuffer(values, "<f4")
+    weights = np.zeros((size, WIDTH), np.float32)
+    for part, values, _ in trained.repartition(_PARTS, "part").mapInArrow(average, kind).collect():  # _PARTS rows
+        weights[part * step : (part + 1) * step] = np.frombuffer(values, "<f2").reshape(step, WIDTH)
     return weights
 
 
@@ -268,7 +282,7 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
                 features, leaves = _context(h, number), known.leaf(h, tail)
                 logs = -known.log_sizes[leaves]
                 for i in range(0, len(h), _BATCH):
-                    own = _log_probabilities(known.tree, weights, features[:, i : i + _BATCH], leaves[i : i + _BATCH])
+                    own = _log_probabilities(known.classes, weights, features[:, i : i + _BATCH], leaves[i : i + _BATCH])
                     logs[i : i + _BATCH] += own / np.log(10)
                 at = np.minimum(np.searchsorted(known.hashes, h), max(0, len(known.hashes) - 1))
                 found = known.hashes[at] == h if len(known.hashes) else np.zeros(len(h), bool)

@@ -11,7 +11,7 @@ from functools import lru_cache
 
 import numpy as np
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 17
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -36,7 +36,7 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=4)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     up, down = np.full(n, _BASE, np.uint64), np.full(n, pow(_BASE, -1, 1 << 64), np.uint64)
     up[0] = down[0] = 1
@@ -55,7 +55,7 @@ def split_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
 
 def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each word's bytes, from one running polynomial sum over the block."""
-    size = 1 << max(21, int(len(data) + 1).bit_length())
+    size = 1 << max(18, int(len(data) + 1).bit_length())
     up, down = _powers(size)
     total = np.zeros(len(data) + 1, np.uint64)
     np.add.accumulate((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=total[1:])

@@ -171,3 +171,13 @@ def test_scores_tell_words_of_one_ending_apart_by_their_context(spark):
     unseen = [x for x in scoring.score(docs, F.col("doc_id") % 5 == 2).collect() if x.held_out and x.n_tokens > 1]
     # Every second word follows from the one before it.
     assert sum(x.score for x in unseen) > 0.8 * sum(x.base_score for x in unseen)
+
+
+@pytest.mark.parametrize("n", [1, 2, 15, 16, 17, 700])
+def test_word_probabilities_sum_to_one_in_every_context(n):
+    r = np.random.default_rng(n)
+    classes = scoring.Classes.over(1 / (1 + r.permutation(n)))
+    weights = r.normal(size=(64, scoring.WIDTH)).astype(np.float32)
+    for context in r.integers(0, 1 << 60, (5, 3, 1)).astype(np.uint64):
+        logs = scoring._log_probabilities(classes, weights, np.repeat(context, n, axis=1), np.arange(n))
+        assert np.exp(logs).sum() == pytest.approx(1, abs=1e-4)
