@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,19 +16,29 @@ from limnos.llm.tokens import tokenizer_path
 from limnos.session import materialize
 
 
+def _beside(docs: DataFrame, added: set[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a step that adds the columns `added`; columns of `docs` with these names keep their values."""
+    aside = {c: f"{c} of the input" for c in docs.columns if c.lower() in added}
+    return step(docs.withColumnsRenamed(aside)).drop(*added).withColumnsRenamed({new: old for old, new in aside.items()}).select(docs.columns)
+
+
 def select_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that importance resampling draws."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    return importance_sample(docs, labels).select(docs.columns)
+    return _beside(docs, {"log_weight", "sample_key"}, lambda d: importance_sample(d, labels))
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove repeated three-line passages and bring the character counts up to date."""
-    shortened = remove_repeated_lines(docs)
-    if "n_chars" in docs.columns:
+
+    def shorten(d: DataFrame) -> DataFrame:
+        shortened = remove_repeated_lines(d)
+        if "n_chars" not in d.columns:
+            return shortened
         n_chars = F.when(F.col("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))
-        shortened = shortened.withColumn("n_chars", n_chars.cast("long"))
-    return shortened.select(docs.columns)
+        return shortened.withColumn("n_chars", n_chars.cast("long"))
+
+    return _beside(docs, {"removed_lines"}, shorten)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
