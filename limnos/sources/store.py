@@ -65,6 +65,15 @@ class PartitionedStore:
             cond = cond & data[c].eqNullSafe(current[c])
         return data.join(current, cond, "left_semi").select(*cols)
 
+    def write_data(self, rows: DataFrame, version: int) -> None:
+        """Write the data of a version, which stays invisible until a manifest lists its partitions.
+
+        Rows of one partition are brought together first, so the number of files follows the
+        number of partitions and not that of partitions times tasks.
+        """
+        ordered = rows.select(*[f.name for f in self.schema.fields]).hint("rebalance", *self.partition_by)
+        ordered.write.mode("errorifexists").partitionBy(*self.partition_by).parquet(f"{self.data_root}/version={version}")
+
     def write_version(self, rows: DataFrame, partitions: DataFrame | None = None) -> int:
         """Replace the given partitions (default: those present in rows) with rows, as one new version.
 
@@ -73,7 +82,6 @@ class PartitionedStore:
         """
         version = time.time_ns()
         keys = (rows if partitions is None else partitions).select(*self.partition_by).distinct()
-        ordered = rows.select(*[f.name for f in self.schema.fields]).hint("rebalance", *self.partition_by)
-        ordered.write.mode("errorifexists").partitionBy(*self.partition_by).parquet(f"{self.data_root}/version={version}")
+        self.write_data(rows, version)
         keys.write.mode("errorifexists").parquet(f"{self.manifest_root}/version={version}")
         return version

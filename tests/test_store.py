@@ -30,6 +30,15 @@ def test_store_replaces_partitions_and_hides_unfinished_writes(spark):
     assert sorted(tuple(r) for r in store.read().collect()) == [("a", 9)]
 
 
+def test_a_stored_partition_is_one_file_however_many_tasks_hold_its_rows(spark):
+    store = PartitionedStore(spark, work_dir(spark, "store-test"), SCHEMA, ["k"])
+    rows = spark.range(0, 600, 1, 12).select(F.format_string("k%d", F.col("id") % 5).alias("k"), F.col("id").alias("v"))
+    store.write_data(rows, version=1)
+    assert store.read().count() == 0  # no manifest lists it
+    written = spark.read.parquet(store.data_root)
+    assert written.count() == 600 and len(written.inputFiles()) == 5
+
+
 INV = "site_id string, grid_id string, characteristic string, result_count long"
 
 
