@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -16,7 +17,19 @@ from limnos.session import materialize
 
 CAPACITY = 2048
 SALTS = 64
-_TEXTS = 4096
+#: So many bytes of text are encoded at a time, which takes a worker some 25 times as much memory.
+_BYTES = 6 << 20
+
+
+def text_slices(texts: pa.Array, most: int = _BYTES) -> Iterator[tuple[int, int]]:
+    """Split texts into runs, as (first, number), of at most so many bytes or of one longer text."""
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
+    start = 0
+    while start < len(texts):
+        before = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, before + most, side="right")))
+        yield start, end - start
+        start = end
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 0, capacity: int = CAPACITY, keep_ids: bool = False) -> DataFrame:
@@ -32,8 +45,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 0, capacity: int
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = word_cache(tokenizer)
         for batch in batches:
-            for i in range(0, batch.num_rows, _TEXTS):
-                part, rows = batch.slice(i, _TEXTS), []
+            for start, number in text_slices(batch.column(1)):
+                part, rows = batch.slice(start, number), []
                 for doc, ids in zip(part.column(0).to_pylist(), cache.encode(part.column(1))):
                     ids += end
                     n = len(ids) // 4

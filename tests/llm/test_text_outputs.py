@@ -181,3 +181,9 @@ def test_word_probabilities_sum_to_one_in_every_context(n):
     for context in r.integers(0, 1 << 60, (5, 3, 1)).astype(np.uint64):
         logs = scoring._log_probabilities(classes, weights, np.repeat(context, n, axis=1), np.arange(n))
         assert np.exp(logs).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_long_texts_are_encoded_in_smaller_runs():
+    texts = pa.array(["a" * n for n in (3, 3, 4, 1, 25, 0, 9, 2)])
+    assert list(packing.text_slices(texts, 10)) == [(0, 3), (3, 1), (4, 1), (5, 2), (7, 1)]
+    assert list(packing.text_slices(texts.slice(4, 0), 10)) == []
