@@ -53,6 +53,12 @@ def test_remove_duplicates_is_deterministic_and_null_safe(spark):
         assert kept[0].value == 7.1
 
 
+def test_remove_duplicates_shuffles_rows_before_sorting_them(spark):
+    df = _results(spark, [("O", "S", "2001-01-01", None, "pH", "7", None, None, None, None, "1")])
+    plan = cleaning.remove_duplicates(df)._jdf.queryExecution().sparkPlan().toString()
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Exchange hashpartitioning") :]
+
+
 def test_flag_missing_rules(spark):
     rows = [
         ("O", "S", "2001-01-01", None, "pH", None, None, None, None, None, "1"),
