@@ -90,6 +90,17 @@ def test_stream_restarted_between_waves_equals_batch(spark, compact_every):
     assert len(a) == 4 and same_rows(a, b)
 
 
+def test_harmonized_table_shuffles_rows_before_sorting_them(spark):
+    store = _folder(spark, "changes")
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "site string, value int")
+    rows.write.parquet(f"{store}/changes/batch=0")
+    rows.where("value = 2").withColumn("value", F.lit(3)).write.parquet(f"{store}/changes/batch=1")
+    table = stream.read_harmonized(spark, store, ["site", "value"], key=["site"])
+    assert sorted(map(tuple, table.collect())) == [("a", 1), ("b", 3)]
+    plan = table._jdf.queryExecution().sparkPlan().toString()
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Exchange hashpartitioning") :]
+
+
 def test_portal_names_are_renamed(spark):
     from limnos.sources.tables import PORTAL_RESULT_NAMES, read_portal_results, rename_columns
 
