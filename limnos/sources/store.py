@@ -78,10 +78,13 @@ class PartitionedStore:
         """Replace the given partitions (default: those present in rows) with rows, as one new version.
 
         The data is written first and the manifest last, so a stopped write leaves
-        nothing visible.
+        nothing visible. Partitions present in rows are read from the written folders, so
+        rows are computed once.
         """
         version = time.time_ns()
-        keys = (rows if partitions is None else partitions).select(*self.partition_by).distinct()
         self.write_data(rows, version)
+        if partitions is None:
+            partitions = self.spark.read.schema(self.schema).parquet(f"{self.data_root}/version={version}")
+        keys = partitions.select(*self.partition_by).distinct()
         keys.write.mode("errorifexists").parquet(f"{self.manifest_root}/version={version}")
         return version

@@ -39,6 +39,34 @@ def test_a_stored_partition_is_one_file_however_many_tasks_hold_its_rows(spark):
     assert written.count() == 600 and len(written.inputFiles()) == 5
 
 
+def test_rows_are_computed_once_for_a_version(spark):
+    store = PartitionedStore(spark, work_dir(spark, "store-test"), SCHEMA, ["k"])
+    # Every computation of these rows gives other partitions.
+    key = F.udf(lambda: uuid.uuid4().hex, "string").asNondeterministic()
+    store.write_version(spark.range(5).select(key().alias("k"), F.col("id").alias("v")))
+    assert sorted(r.v for r in store.read().collect()) == [0, 1, 2, 3, 4]
+    before = store.partitions().count()
+    store.write_version(spark.createDataFrame([], SCHEMA))
+    assert store.partitions().count() == before == 5
+
+
+def test_a_refresh_replaces_changed_pairs_and_carries_over_the_others(spark):
+    plan = spark.createDataFrame([("S-1", "1", "pH"), ("S-2", "2", "pH"), ("S-4", "1", "pH")], "site_id string, grid_id string, characteristic string")
+    changed = spark.createDataFrame([("1", "pH")], "grid_id string, characteristic string")
+
+    def results(value, *sites):
+        rows = [{"site_id": s, "characteristic": "pH", "value": value} for s in sites]
+        return spark.createDataFrame([tuple(r.get(f.name) for f in RESULTS_SCHEMA) for r in rows], RESULTS_SCHEMA)
+
+    store = download.raw_store(spark, work_dir(spark, "refresh-test"))
+    download.store_raw_results(store, results("old", "S-1", "S-2", "S-2", "S-3", None), buckets=1)
+    fetched = results("new", "S-1", "S-2", "S-4")
+    for _ in range(2):
+        refreshed = download.refresh_changed_groups(store, changed, plan, plan, fetched, buckets=1)
+        got = sorted((str(r.site_id), r.value) for r in refreshed.collect())
+        assert got == [("None", "old"), ("S-1", "new"), ("S-2", "old"), ("S-2", "old"), ("S-3", "old"), ("S-4", "new")]
+
+
 INV = "site_id string, grid_id string, characteristic string, result_count long"
 
 
